@@ -17,6 +17,7 @@ from vigil.operators.decode import rejects_of, events_of
 from vigil.operators.rules import FeedRule, apply_rule, rule_condition
 from vigil.operators.windows import WindowSpec, collect_windows
 from vigil.plans import rulebook
+from vigil.plans.duckdb_sql import rule_alerts_sql
 from vigil.plans.feed import decoded_feed, feed_events, with_uuid
 from vigil.sources.sinks import join_path, read_table, write_alert_messages, write_table
 from vigil.workspace import run_dir
@@ -103,3 +104,15 @@ def window_collect_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         key=key_of(field("payload", "src_ip")),
         threshold=0,
     )
+
+
+# DuckDB statements of what each single-rule replay returns.
+SSH_BRUTEFORCE_ALERTS_SQL = rule_alerts_sql(rulebook.SSH_BRUTEFORCE)
+SERVER_ERROR_ALERTS_SQL = rule_alerts_sql(rulebook.SERVER_ERRORS)
+ANY_ERROR_ALERTS_SQL = rule_alerts_sql(rulebook.ANY_ERROR_EVERYWHERE)
+HIGH_SEVERITY_ALERTS_SQL = rule_alerts_sql(rulebook.HIGH_SEVERITY)
+PASSWORD_SPRAY_ALERTS_SQL = rule_alerts_sql(rulebook.PASSWORD_SPRAY)
+ADMIN_PROBE_ALERTS_SQL = rule_alerts_sql(rulebook.ADMIN_PROBE)
+DOTTED_FIELD_ALERTS_SQL = rule_alerts_sql(rulebook.DOTTED_FIELD)
+DST_PORT_DENIED_ALERTS_SQL = rule_alerts_sql(rulebook.DST_PORT_DENIED)
+SUDO_BURST_ALERTS_SQL = rule_alerts_sql(rulebook.SUDO_BURST)
