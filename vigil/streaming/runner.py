@@ -10,12 +10,13 @@ batch finds its version already committed and skips it.
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from vigil.sources.snapshots import committed_versions, path_exists, snapshot_path, upsert
+
 # The checkpoint interval of the production jobs.
 CHECKPOINT_INTERVAL = "10 seconds"
 
@@ -49,54 +50,18 @@ def run_until_drained(*queries: StreamingQuery, timeout_s: int = 3600) -> None:
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
-def _committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    jvm = spark.sparkContext._jvm
-    jroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = jroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jroot):
-        return []
-    versions = []
-    for status in fs.listStatus(jroot):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append((int(name[2:].split("-")[0]), status.getPath().toString()))
-    return sorted(versions)
-
-
-def snapshot_path(root: str, version: int) -> str:
-    return posixpath.join(root, f"v={version:012d}")
-
-
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed version of a snapshot table, or None."""
-    versions = _committed_versions(spark, root)
-    return spark.read.parquet(versions[-1][1]) if versions else None
-
-
 def merge_into_snapshot(root: str, keys: list[str]):
     """A ``foreachBatch`` function that upserts each batch's rows by ``keys`` into a snapshot table."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = snapshot_path(root, batch_id)
-        committed = _committed_versions(spark, root)
+        committed = committed_versions(spark, root)
         if any(v == batch_id for v, _ in committed):
             return
         versions = [p for v, p in committed if v < batch_id]
         batch = batch.persist()
-        if versions:
-            previous = spark.read.parquet(versions[-1])
-            kept = previous.join(batch.select(*keys), [previous[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
-            merged = kept.unionByName(batch)
-        else:
-            merged = batch
-        if _fs_exists(spark, target):
+        merged = upsert(spark.read.parquet(versions[-1]) if versions else None, batch, keys)
+        if path_exists(spark, target):
             # An earlier attempt of this batch stopped half-way; commit under a fresh name.
             target = snapshot_path(root, batch_id) + "-" + uuid.uuid4().hex[:12]
         merged.write.mode("errorifexists").parquet(target)
