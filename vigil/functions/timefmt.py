@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # The one timestamp layout an event may carry: millisecond precision, literal Z (UTC).
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 _EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
-# Parsing pattern: X reads the trailing Z as offset zero, whatever the session zone.
-_EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 
 def epoch_zero() -> Column:
@@ -18,11 +16,13 @@ def epoch_zero() -> Column:
 
 
 def try_event_time(text: Column) -> Column:
-    """``text`` as an instant when it has exactly the event layout and names a real time, else NULL."""
-    return F.when(
-        text.rlike(_EVENT_TIME_SHAPE),
-        F.try_to_timestamp(text, F.lit(_EVENT_TIME_PATTERN)),
-    )
+    """``text`` as an instant when it has exactly the event layout and names a real time, else NULL.
+
+    Once the shape is checked, Spark's own ISO-8601 cast reads it: the
+    trailing ``Z`` fixes the zone to UTC whatever the session zone, and
+    impossible dates or times (month 13, February 30, hour 24) give NULL.
+    """
+    return F.when(text.rlike(_EVENT_TIME_SHAPE), text.try_cast("timestamp"))
 
 
 def event_time_or_zero(text: Column) -> Column:

@@ -51,7 +51,9 @@ def decode(feed: DataFrame, value_col: str = "msg_value") -> DataFrame:
     ``payload`` and ``event_time`` are NULL and ``reason`` says why.
     """
     allow_duplicate_keys(feed)
-    parsed = feed.withColumn("_parsed", F.try_parse_json(F.col(value_col)))
+    # The parse is a one-element generator: later filters on event fields cannot be pushed
+    # below a generator's output, so they never re-inline (and re-run) the JSON parse.
+    parsed = feed.select("*", F.explode(F.array(F.try_parse_json(F.col(value_col)))).alias("_parsed"))
     raw = F.col(value_col)
     stamp = field("_parsed", TIMESTAMP_FIELD)
     reason = (

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from vigil.functions.jsontext import field, key_of
 from vigil.operators.decode import rejects_of, events_of
-from vigil.operators.rules import FeedRule, apply_rule, rule_condition
+from vigil.operators.catalog import catalog_alerts
+from vigil.operators.rules import FeedRule, rule_condition
 from vigil.operators.windows import WindowSpec, collect_windows
 from vigil.plans import rulebook
 from vigil.plans.duckdb_sql import rule_alerts_sql
@@ -22,10 +23,22 @@ from vigil.plans.feed import decoded_feed, feed_events, with_uuid
 from vigil.sources.sinks import join_path, read_table, write_alert_messages, write_table
 from vigil.workspace import run_dir
 
+RULE_ALERT_COLUMNS = ["window_start", "window_end", "event_count", "uuids", "name", "shortDesc", "desc", "esQuery"]
+
 
 def replay_rule(spark: SparkSession, tables_dir: str, rule: FeedRule) -> DataFrame:
     """Alerts of ``rule`` over the whole decoded feed."""
-    return apply_rule(feed_events(spark, tables_dir), rule)
+    return replay_on_events(feed_events(spark, tables_dir), rule)
+
+
+def replay_on_events(events: DataFrame, rule: FeedRule) -> DataFrame:
+    """Alerts of one rule over decoded events, through the one-pass rule evaluator.
+
+    The evaluator computes each field's text once per event in a projection
+    (where Spark shares repeated sub-expressions) instead of in a filter.
+    """
+    lead = ["key"] if rule.key_field else []
+    return catalog_alerts(events, [rule]).select(*lead, *RULE_ALERT_COLUMNS)
 
 
 def feed_rule_alert_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +54,7 @@ def feed_rule_alert_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         rejects_of(decoded).select("topic", "kafka_partition", "msg_offset", "msg_key", "broker_time", "reason",
                                    F.col("msg_value").alias("raw")),
         join_path(out, "quarantine"))
-    alerts = apply_rule(with_uuid(events_of(decoded)), rulebook.SSH_BRUTEFORCE)
+    alerts = replay_on_events(with_uuid(events_of(decoded)), rulebook.SSH_BRUTEFORCE)
     write_table(alerts, join_path(out, "alerts"))
     stored = read_table(spark, join_path(out, "alerts"))
     write_alert_messages(stored, join_path(out, "messages"))
