@@ -137,3 +137,19 @@ def watermark(df: DataFrame, time_col: str, delay_s: int, name: str = "all_traff
     if df.isStreaming:
         marked = marked.observe(name, F.count(F.lit(1)).alias("rows"))
     return marked
+
+
+def late_window_count(time_col: Column, cutoff: Column, spec: WindowSpec) -> Column:
+    """How many of the windows holding ``time_col`` end at or before ``cutoff`` (0 when cutoff is NULL).
+
+    Those are the windows a watermark at ``cutoff`` has already closed, so an
+    event arriving then no longer counts in them.
+    """
+    size = F.lit(spec.size_s * 1_000_000)
+    slide = F.lit(spec.slide * 1_000_000)
+    t = F.unix_micros(time_col)
+    cut = F.unix_micros(cutoff)
+    first_k = F.floor((t - size) / slide) + 1
+    last_k = F.floor(t / slide)
+    closed_upto = F.least(last_k, F.floor((cut - size) / slide))
+    return F.coalesce(F.greatest(closed_upto - first_k + 1, F.lit(0)), F.lit(0)).cast("int")

@@ -9,6 +9,7 @@ from vigil.functions.jsontext import field
 from vigil.operators.decode import events_of
 from vigil.operators.rules import rule_condition
 from vigil.operators.scan import max_before
+from vigil.operators.windows import late_window_count
 from vigil.plans import rulebook
 from vigil.plans.feed import decoded_feed, with_uuid
 
@@ -29,18 +30,9 @@ def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = with_uuid(events_of(decoded_feed(spark, tables_dir)))
     bucket = F.floor(F.unix_micros("broker_time") / F.lit(ARRIVAL_BUCKET_S * 1_000_000))
     seen = max_before(events.select(*ARRIVAL, "event_time"), ARRIVAL, "event_time", bucket, "seen_max")
-    size = rule.window.size_s * 1_000_000
-    slide = rule.window.slide * 1_000_000
     matching = events.where(rule_condition(rule) & field("payload", rule.key_field).isNotNull())
     joined = matching.join(seen, ARRIVAL).select(
         "topic", "kafka_partition", "msg_offset", "uuid", "event_time", "broker_time",
         F.timestamp_micros(F.unix_micros("seen_max") - F.lit(WATERMARK_DELAY_S * 1_000_000)).alias("cutoff"))
-    t = F.unix_micros("event_time")
-    cut = F.unix_micros("cutoff")
-    first_k = F.floor((t - F.lit(size)) / F.lit(slide)) + 1
-    last_k = F.floor(t / F.lit(slide))
-    # Windows k*slide .. k*slide+size with end <= cut-off: k <= (cut - size) / slide.
-    late_upto = F.least(last_k, F.floor((cut - F.lit(size)) / F.lit(slide)))
-    late = F.greatest(late_upto - first_k + 1, F.lit(0))
-    return joined.withColumn("late_windows", F.coalesce(late, F.lit(0)).cast("int")).where(
-        F.col("late_windows") >= 1)
+    late = late_window_count(F.col("event_time"), F.col("cutoff"), rule.window)
+    return joined.withColumn("late_windows", late).where(F.col("late_windows") >= 1)

@@ -10,6 +10,7 @@ once, when the watermark passes its end.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,10 +23,11 @@ from vigil.functions.alerttext import ALERT_FIELDS, alert_json, search_query
 from vigil.functions.jsontext import field, key_of, string_of, text_of
 from vigil.operators.decode import decode, events_of, rejects_of
 from vigil.operators.rules import FeedRule, apply_rule, rule_condition
-from vigil.operators.windows import watermark, with_window
+from vigil.operators.windows import late_window_count, watermark, with_window
 from vigil.plans.ingest import ingest_rows, typed_auth
 from vigil.sources.sinks import join_path
-from vigil.streaming.runner import run_until_drained, start_file_sink, start_snapshot_sink
+from vigil.sources.snapshots import committed_versions, path_exists, snapshot_path
+from vigil.streaming.runner import run_until_drained, start_file_sink, start_snapshot_sink, trigger_options
 
 WATERMARK_DELAY_S = 10
 # Redelivered copies closer than this to the first arrival are dropped.
@@ -222,3 +224,56 @@ def run_dedup(feed: DataFrame, out_dir: str, available_now: bool = True) -> None
                         join_path(out_dir, "_checkpoints", "events"), available_now=available_now)
     if available_now:
         run_until_drained(q)
+
+
+LATE_LOG_COLUMNS = ["name", "topic", "kafka_partition", "msg_offset", "uuid", "event_time", "broker_time",
+                    "cutoff", "late_windows"]
+
+
+def late_event_logger(rule: FeedRule, out_dir: str, delay_s: int = WATERMARK_DELAY_S):
+    """A ``foreachBatch`` function logging the rule's events that arrive after their windows closed.
+
+    The watermark a micro-batch runs under is the highest event time of all
+    earlier batches minus the delay; it is kept in a small snapshot table
+    next to the log. An event is logged once per arrival with the number of
+    its windows already closed; each batch writes its own log folder once.
+    """
+    mark_root = join_path(out_dir, "high_water")
+
+    def log_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        target = join_path(out_dir, "log", f"batch={batch_id:012d}")
+        if path_exists(spark, join_path(target, "_SUCCESS")):
+            return
+        earlier = [p for v, p in committed_versions(spark, mark_root) if v < batch_id]
+        seen = spark.read.parquet(earlier[-1]).first()["high"] if earlier else None
+        cutoff = F.lit(None).cast("timestamp") if seen is None else F.timestamp_micros(
+            F.lit(int(seen) - delay_s * 1_000_000))
+        batch = batch.persist()
+        late = (batch.where(rule_condition(rule) & field("payload", rule.key_field).isNotNull())
+                .select(F.lit(rule.name).alias("name"), "topic", "kafka_partition", "msg_offset", "uuid",
+                        "event_time", "broker_time", cutoff.alias("cutoff"))
+                .withColumn("late_windows", late_window_count(F.col("event_time"), F.col("cutoff"), rule.window))
+                .where(F.col("late_windows") >= 1))
+        if path_exists(spark, target):
+            # An earlier attempt of this batch stopped half-way; its folder is left as it is.
+            target = f"{target}-{uuid.uuid4().hex[:12]}"
+        late.write.mode("errorifexists").parquet(target)
+        high = batch.agg(F.max(F.unix_micros("event_time")).alias("h")).first()["h"]
+        new_high = max(v for v in (seen, high) if v is not None) if (seen, high) != (None, None) else None
+        mark = snapshot_path(mark_root, batch_id)
+        if path_exists(spark, mark):
+            mark = f"{mark}-{uuid.uuid4().hex[:12]}"
+        spark.createDataFrame([(new_high,)], "high long").coalesce(1).write.mode("errorifexists").parquet(mark)
+        batch.unpersist()
+    return log_batch
+
+
+def run_late_event_log(feed: DataFrame, rule: FeedRule, out_dir: str, available_now: bool = True) -> None:
+    """Side log of the events a streaming rule's watermark excluded from some of its windows."""
+    events = events_of(decode(feed)).withColumn("uuid", text_of(field("payload", "uuid")))
+    q = (events.writeStream.foreachBatch(late_event_logger(rule, out_dir))
+         .option("checkpointLocation", join_path(out_dir, "_checkpoints", "late"))
+         .trigger(**trigger_options(available_now)).start())
+    if available_now:
+        run_until_drained(q)
