@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_copies, mixture, packing, quality_model, risk_rules, token_counts, warc
+from vigil.llm import chat, exact_copies, mixture, near_copies, packing, quality_model, repeats, risk_rules, token_counts, warc
 from vigil.llm.words import word_count
 from vigil.workspace import run_dir
 
@@ -19,10 +19,15 @@ from vigil.workspace import run_dir
 SOURCE_WEIGHTS = (5, 2, 1)
 SOURCE_PACES = ((1.5, 1.0, 0.5), (0.75, 1.0, 1.25), (0.5, 1.0, 1.5))
 SEQUENCE_TOKENS = 2048
+#: Passages of this many words may occur once only.
+REPEAT_WORDS = 35
 END_ID = 1
 LONG_TEXT_TOKENS = 1024
 #: Texts that score lower are rejected.
 GOOD_SCORE = 0.3
+#: Tokens of a chat window, and how many turns of history it may repeat.
+CHAT_TOKENS = 1024
+CHAT_HISTORY = 2
 #: Pages with shorter payloads are always stored in full.
 SHORTEST_REVISIT = 100
 CAPTURED_AT = "2026-01-01T00:00:00Z"
@@ -57,7 +62,7 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
                         SOURCE_PACES, carried=["doc_id"])
     return (mixed.select("doc.doc_id", "size", "source_size", "target", "taken",
                          F.get("positions", F.lit(0)).alias("first_position"))
-            .orderBy(F.asc_nulls_last("first_position")))
+            .orderBy(F.asc_nulls_last("first_position"), "doc_id"))
 
 
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +93,20 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(spark, path, with_payload=False).select(
         F.col("id").alias("page_id"), F.col("n_bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
         "record_type", "refers_to")
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what is left."""
+    cut = repeats.remove_repeats(table(spark, tables_dir, "documents"), REPEAT_WORDS)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of near-copies and how many documents it is close to."""
+    return near_copies.near_copies(table(spark, tables_dir, "documents"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Conversations formatted for training, and digests of what reading the result gives back."""
+    windows = chat.format_windows(conversations, tokenizer_file(), CHAT_TOKENS, CHAT_HISTORY)
+    return chat.read_back(windows).withColumnRenamed("conversation", "conv_id")
