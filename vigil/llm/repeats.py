@@ -7,7 +7,7 @@ are global: equal passages receive equal names everywhere, except near their edg
 Each window of words therefore agrees with its repeats on the names in its middle.
 The least of those names is the window's anchor. Anchors that occur once in the
 corpus rule out nearly all text; the windows around the others are compared whole,
-by 128-bit digests.
+by 96-bit digests.
 
 A key seen twice in one group of texts is settled there and sends a single record
 on, so a passage in a third of all documents is no hot spot.
@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, window: int, id_col: str = "doc_id", text_co
                 places = np.unique(_anchors(words.hashes, words.bounds, window)[1])
                 before = LOOSE_EDGE - LONGEST_NAME + 1  # all windows of an anchor hold these words around it
                 keys = window_hashes(words.hashes, places - before, before + LOOSE_EDGE + 1)
-                yield _settled(batch, words.first, words.bounds, places, keys, keys)
+                yield _settled(batch, words.first, words.bounds, places, keys, np.zeros_like(keys))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +83,7 @@ def remove_repeats(docs: DataFrame, window: int, id_col: str = "doc_id", text_co
                     [part["id"], pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                      pa.array(columns[2], pa.string())], ["id", "n_words", "n_removed", "kept"])
 
-    shape = "key long, key2 long, file long, row long, place int, sure boolean"
+    shape = "file long, row long, key long, tail long"
     shared = _places(texts.select("file", "row", "text").mapInArrow(anchors, shape))
     repeated = _places(texts.join(shared, ["file", "row"]).mapInArrow(windows, shape))
     kind = docs.schema[id_col].dataType.simpleString()
@@ -92,27 +92,32 @@ def remove_repeats(docs: DataFrame, window: int, id_col: str = "doc_id", text_co
 
 
 def _places(keys: DataFrame) -> DataFrame:
-    """``file, row, places``: where keys lie that occur more than once."""
-    alike = Window.partitionBy("key", "key2")
-    return (keys.withColumn("n", F.count("*").over(alike)).where("sure OR n > 1")
-            .groupBy("file", "row").agg(F.collect_list("place").alias("places")))
+    """``file, row, places``: where keys lie that occur more than once.
+
+    A record's tail holds 32 more bits of the key, the place, and whether the key is known to repeat.
+    """
+    alike = Window.partitionBy("key", "more")
+    place = F.expr("CAST(shiftright(tail & 4294967295, 1) AS int)")
+    return (keys.repartition("key").withColumn("more", F.shiftright("tail", 32))
+            .withColumn("n", F.count("*").over(alike)).where("tail & 1 = 1 OR n > 1")
+            .groupBy("file", "row").agg(F.collect_list(place).alias("places")))
 
 
 def _settled(batch: pa.RecordBatch, first: int, bounds: np.ndarray, places: np.ndarray,
              keys: np.ndarray, keys2: np.ndarray) -> pa.RecordBatch:
     """Records of keys and their places; those that repeat here are sure, and all but one get a key of their own."""
-    _, leader, group, counts = np.unique(keys ^ (keys2 << np.uint64(1)), return_index=True, return_inverse=True,
+    _, leader, group, counts = np.unique(keys ^ (keys2 >> np.uint64(32)), return_index=True, return_inverse=True,
                                          return_counts=True)
     sure = counts[group] > 1
     own = sure & (leader[group] != np.arange(len(keys)))
     text = np.searchsorted(bounds, places, "right") - 1
     row = batch["row"].to_numpy()[first + text]
     alone = mixed(row.astype(np.uint64) * np.uint64(BASES[0]) + places.astype(np.uint64))
+    tail = keys2 & np.uint64(0xFFFFFFFF00000000) | ((places - bounds[text]) * 2 + sure).astype(np.uint64)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.where(own, alone, keys).view(np.int64)), pa.array(np.where(own, ~alone, keys2).view(np.int64)),
-         pa.array(batch["file"].to_numpy()[first + text]), pa.array(row),
-         pa.array((places - bounds[text]).astype(np.int32)), pa.array(sure)],
-        ["key", "key2", "file", "row", "place", "sure"])
+        [pa.array(batch["file"].to_numpy()[first + text]), pa.array(row),
+         pa.array(np.where(own, alone, keys).view(np.int64)), pa.array(tail.view(np.int64))],
+        ["file", "row", "key", "tail"])
 
 
 def _merged(names: np.ndarray, starts: np.ndarray, joins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
