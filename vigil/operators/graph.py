@@ -17,14 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node, component`` for every node; ``links`` holds ``node, via`` pairs."""
     links = links.select("node", "via").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:  # a round that changes nothing is the last
         via_min = (links.join(labels, "node").groupBy("via").agg(F.min("label").alias("via_label")))
         offered = (links.join(via_min, "via").groupBy("node").agg(F.min("via_label").alias("offer")))
         stepped = (labels.join(offered, "node", "left")
@@ -38,4 +36,3 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
