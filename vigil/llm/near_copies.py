@@ -29,8 +29,10 @@ SHINGLE_WORDS = 5
 RUNS = 7
 COLUMNS = 24
 #: Larger buckets are split again, at most LEVELS times; what is left is compared in blocks of this size.
-BUCKET_SETS = 400
+BUCKET_SETS = 1000
 LEVELS = 4
+#: Shared shingles that are compared at a time.
+SLICE = 1 << 15
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -55,8 +57,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     chosen = (buckets.select("node").distinct().join(nodes.select("node", "copies", "place.*"), "node"))
     sets = stored(texts.select("file", "row", "text").join(chosen, ["file", "row"])
                   .mapInArrow(_shingle_sets, "node binary, copies long, shingles binary"), "near-copy-shingles")
-    found = stored(_compare(buckets, sets, similarity, count=False), "near-copy-links")
-    classes = connected_components(found.select("node"), found.select("node", F.col("value").alias("via")))
+    found = stored(_compare(buckets, sets, similarity, count=False).distinct(), "near-copy-links")
+    classes = connected_components(found.select("node"), found.select("node", F.col("least").alias("via")))
     links = _compare(classes.select(F.col("component").alias("bucket"), "node"), sets, similarity, count=True)
     links = links.groupBy("node").agg(F.sum("links").alias("links"))
 
@@ -135,7 +137,8 @@ def _chosen_paths(nodes: DataFrame) -> DataFrame:
 def _compare(buckets: DataFrame, sets: DataFrame, similarity: float, count: bool) -> DataFrame:
     """Compare the sets of each bucket, pairs of blocks at a time.
 
-    Gives ``node, links`` if ``count``, else ``node, value``: sets with one value are linked.
+    Gives ``node, links`` if ``count``, else ``node, least``: the least set that the node is linked to there,
+    directly or through others. Buckets of one class mostly agree on it, so few such rows differ.
     """
     sizes = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_SETS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -145,7 +148,7 @@ def _compare(buckets: DataFrame, sets: DataFrame, similarity: float, count: bool
                      (F.col("block") == F.col("other")).alias("within")))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task, rows in _runs(batches):
+        for rows in _runs(batches):
             similar = _similar([np.frombuffer(s, np.uint32) for s in rows["shingles"].to_pylist()], similarity)
             block = rows["block"].to_numpy()
             if not rows["within"][0].as_py():
@@ -153,19 +156,18 @@ def _compare(buckets: DataFrame, sets: DataFrame, similarity: float, count: bool
             np.fill_diagonal(similar, False)
             linked = pa.array(np.flatnonzero(similar.any(axis=1)))
             if count:
-                values = (similar * rows["copies"].to_numpy()[None, :]).sum(axis=1)
+                values = pa.array((similar * rows["copies"].to_numpy()[None, :]).sum(axis=1).astype(np.int64))
             else:
-                values = mixed(np.uint64(task & (2**64 - 1)) + _least_linked(similar).astype(np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([rows["node"].take(linked), pa.array(values.astype(np.int64)).take(linked)],
-                                             ["node", name])
+                values = rows["node"].take(pa.array(_least_linked(similar)))
+            yield pa.RecordBatch.from_arrays([rows["node"].take(linked), values.take(linked)], ["node", name])
 
-    name = "links" if count else "value"
-    return (tasks.join(sets, "node").repartition("task").sortWithinPartitions("task")
+    name = "links" if count else "least"
+    return (tasks.join(sets, "node").repartition("task").sortWithinPartitions("task", "node")
             .select("task", "node", "block", "within", "copies", "shingles")
-            .mapInArrow(compared, f"node binary, {name} long"))
+            .mapInArrow(compared, f"node binary, {name} {'long' if count else 'binary'}"))
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of each task, which follow each other but may span batches."""
     held: list[pa.RecordBatch] = []
     last = None
@@ -176,29 +178,30 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBat
             if start == end:
                 continue
             if held and tasks[start] != last:
-                yield int(last), pa.concat_batches(held)
+                yield pa.concat_batches(held)
                 held = []
             held.append(batch.slice(start, end - start))
             last = tasks[start]
     if held:
-        yield int(last), pa.concat_batches(held)
+        yield pa.concat_batches(held)
 
 
 def _similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     """Which pairs of sets reach the similarity, from one bit a set and shared shingle."""
     sizes = np.array([len(s) for s in sets])
     _, group, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = np.cumsum(counts > 1) - 1
-    used = counts[group] > 1
-    width = int(shared[-1]) // 64 + 1 if len(shared) and shared[-1] >= 0 else 1
-    bits = np.zeros((len(sets), width * 64), bool)
-    bits[np.repeat(np.arange(len(sets)), sizes)[used], shared[group[used]]] = True
-    packed = np.packbits(bits, axis=1).view(np.uint64)
-    out = np.zeros((len(sets), len(sets)), bool)
-    for k in range(len(sets)):
-        both = np.bitwise_count(packed[k:] & packed[k]).sum(axis=1, dtype=np.int64)
-        out[k, k:] = both >= similarity * (sizes[k:] + sizes[k] - both) - 1e-9
-    return out | out.T
+    column = (np.cumsum(counts > 1) - 1)[group]
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    column, owner = column[counts[group] > 1], owner[counts[group] > 1]
+    both = np.zeros((len(sets), len(sets)), np.int32)
+    for first in range(0, int(column.max(initial=-1)) + 1, SLICE):
+        here = (column >= first) & (column < first + SLICE)
+        bits = np.zeros((len(sets), min(SLICE, (int(column.max()) - first) // 64 * 64 + 64)), bool)
+        bits[owner[here], column[here] - first] = True
+        packed = np.packbits(bits, axis=1).view(np.uint64)
+        for k in range(len(sets)):
+            both[k] += np.bitwise_count(packed & packed[k]).sum(axis=1, dtype=np.int32)
+    return both >= similarity * (sizes[:, None] + sizes[None, :] - both) - 1e-9
 
 
 def _least_linked(similar: np.ndarray) -> np.ndarray:
