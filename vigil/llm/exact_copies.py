@@ -15,8 +15,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies in RocksDB, which must not reserve disk space for each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def find_copies(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col: str = "text",
@@ -58,8 +62,9 @@ def find_copies(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col
 def _keep_state(arrivals: DataFrame, work_dir: str) -> None:
     """Run all arrivals through the state; each batch writes the entries that it changed."""
     spark = arrivals.sparkSession
-    before = spark.conf.get(STATE_STORE_KEY, None)
-    spark.conf.set(STATE_STORE_KEY, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         state = (spark.readStream.schema(arrivals.schema).parquet(f"{work_dir}/arrivals")
                  .groupBy("digest").agg(F.max("place").alias("keeper"), F.count("*").alias("n")))
@@ -71,7 +76,8 @@ def _keep_state(arrivals: DataFrame, work_dir: str) -> None:
                                .parquet(f"{work_dir}/groups/batch={batch}")).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE_KEY, before) if before else spark.conf.unset(STATE_STORE_KEY)
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
 
 
 def _apart(found: DataFrame, clashes: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.hashing import BASES, hashed_words, mixed, window_hashes
-from vigil.llm.staging import stored
+from vigil.llm.staging import remove_passing, stored
 from vigil.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -53,14 +53,16 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
              .agg(F.count("*").alias("copies"), one.alias("place"), F.first("minhashes").alias("minhashes")))
     nodes = stored(nodes, "near-copy-sets")
 
-    buckets = _chosen_paths(nodes)
+    passing: list[str] = []
+    buckets = _chosen_paths(nodes, passing)
     chosen = (buckets.select("node").distinct().join(nodes.select("node", "copies", "place.*"), "node"))
     sets = stored(texts.select("file", "row", "text").join(chosen, ["file", "row"])
-                  .mapInArrow(_shingle_sets, "node binary, copies long, shingles binary"), "near-copy-shingles")
-    found = stored(_compare(buckets, sets, similarity, count=False).distinct(), "near-copy-links")
+                  .mapInArrow(_shingle_sets, "node binary, copies long, shingles binary"), "near-copy-shingles", passing)
+    found = stored(_compare(buckets, sets, similarity, count=False).distinct(), "near-copy-hubs", passing)
     classes = connected_components(found.select("node"), found.select("node", F.col("least").alias("via")))
     links = _compare(classes.select(F.col("component").alias("bucket"), "node"), sets, similarity, count=True)
-    links = links.groupBy("node").agg(F.sum("links").alias("links"))
+    links = stored(links.groupBy("node").agg(F.sum("links").alias("links")), "near-copy-links")
+    remove_passing(docs.sparkSession, passing)
 
     linked = signed.join(nodes.select("node", "copies"), "node", "left").join(classes, "node", "left").join(links, "node", "left")
     named = linked.withColumn("component", F.coalesce("component", "node"))
@@ -112,7 +114,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          ["node", "copies", "shingles"])
 
 
-def _chosen_paths(nodes: DataFrame) -> DataFrame:
+def _chosen_paths(nodes: DataFrame, passing: list[str]) -> DataFrame:
     """``bucket, node``: buckets of two sets or more to compare; equal buckets once."""
     column = lambda c: F.get("minhashes", c)
     paths = nodes.select("node", "minhashes", F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run"))
@@ -121,7 +123,7 @@ def _chosen_paths(nodes: DataFrame) -> DataFrame:
     for level in range(LEVELS + 1):
         sizes = paths.groupBy("bucket").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("content"))
         first = sizes.where("n > 1").groupBy("content", "n").agg(F.min("bucket").alias("bucket"))
-        split = stored(paths.join(first.select("bucket", "n"), "bucket"), "near-copy-paths")
+        split = stored(paths.join(first.select("bucket", "n"), "bucket"), "near-copy-paths", passing)
         small = split.where((F.col("n") <= BUCKET_SETS) | F.lit(level == LEVELS)).select("bucket", "node")
         done = small if done is None else done.unionByName(small)
         large = split.where(F.col("n") > BUCKET_SETS)

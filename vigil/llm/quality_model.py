@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vigil.llm.risk_rules import text_measures
 from vigil.llm.staging import stored
 
-#: At most this many good and this many unlabelled texts train the model.
+#: About this many good and this many unlabelled texts train the model, or all if there are fewer.
 SAMPLE_ROWS = 20_000
 STEPS = 400
 
@@ -56,7 +56,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, id_col:
     """``id, held_out, score`` for every row of ``docs``; the score rises with the chance of being good.
 
     ``labels`` holds ``id, quality``: 1 is good. Rows where ``held_out`` (over the column ``id``) is true
-    never train the model. Samples are the first rows in hash order, at most ``SAMPLE_ROWS`` of a kind.
+    never train the model. Samples are chosen by a hash of the id, about ``SAMPLE_ROWS`` of a kind.
     A null text is scored as an empty one; null ids are scored and never train. Without labelled good
     rows every score is 0.5.
     """
@@ -69,7 +69,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, id_col:
     good_share = reviewed.agg(F.avg("quality")).first()[0]
     weights = np.zeros(len(features()) + 1)
     if good_share:
-        sample = lambda df: np.array([r["x"] for r in df.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("x").collect()])
-        weights = fit(sample(reviewed.where("quality = 1")), sample(train), float(good_share))
+        weights = fit(_sample(reviewed.where("quality = 1")), _sample(train), float(good_share))
     total = sum((F.col("x")[k] * float(w) for k, w in enumerate(weights[:-1])), F.lit(float(weights[-1])))
     return rows.select(F.col("id").alias(id_col), "held_out", (1 / (1 + F.exp(-total))).alias("score"))
+
+
+def _sample(rows: DataFrame) -> np.ndarray:
+    """The features of about ``SAMPLE_ROWS`` rows, the same ones in each run."""
+    rows = rows.select("x", F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)).alias("draw"))
+    share = min(1.0, SAMPLE_ROWS / max(1, rows.count()))
+    return np.array([r["x"] for r in rows.where(F.col("draw") < int(share * (1 << 30))).collect()])
