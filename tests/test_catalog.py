@@ -87,3 +87,12 @@ def test_approx_distinct_within_bounds(spark, sf01, job):
         if r[est] == r[est]:
             true = r[ex] if r[ex] == r[ex] else 0
             assert abs(r[est] - true) <= max(1, 0.1 * true)
+
+
+def test_a_catalog_without_runnable_rules_gives_an_empty_table(spark, sf01):
+    from vigil.operators.catalog import catalog_alerts, window_counts
+    from vigil.plans.feed import feed_events
+
+    events = feed_events(spark, sf01)
+    assert window_counts(events, []).count() == 0
+    assert catalog_alerts(events, []).count() == 0

@@ -45,3 +45,19 @@ def test_reject_reasons(spark):
 def test_last_duplicate_key_wins(spark):
     df = spark.createDataFrame([('{"@timestamp":"x","@timestamp":"2024-01-01T00:00:00.000Z"}',)], "msg_value string")
     assert decode(df).first()["event_time"] == _utc(2024, 1, 1)
+
+
+def test_text_around_the_json_value_is_malformed(spark):
+    # Made-up messages: only the first two are one JSON value.
+    stamp = '{"@timestamp": "2026-03-02T00:00:00.000Z"}'
+    messages = {stamp: None, " [1] ": "not_an_object", stamp + " trailing": "malformed_json", stamp * 2: "malformed_json",
+                stamp + "]": "malformed_json", "[1] {": "malformed_json", stamp + "," + stamp: "malformed_json",
+                "null": "not_an_object", "": "malformed_json"}
+    df = decode(spark.createDataFrame([(m,) for m in messages], "msg_value string"))
+    assert {r["msg_value"]: r["reason"] for r in df.collect()} == messages
+
+
+def test_a_line_break_after_the_timestamp_is_unreadable(spark):
+    # A made-up message.
+    df = decode(spark.createDataFrame([('{"@timestamp": "2026-03-02T00:00:00.000Z\\n"}',)], "msg_value string"))
+    assert df.selectExpr("unix_seconds(event_time)").first()[0] == 0

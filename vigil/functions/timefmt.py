@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The one timestamp layout an event may carry: millisecond precision, literal Z (UTC).
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-_EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
+_EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"
 
 
 def epoch_zero() -> Column:

@@ -26,6 +26,9 @@ from vigil.operators.windows import WindowSpec
 # Rules evaluated per pass over the feed; larger catalogs take several passes.
 RULES_PER_PASS = 64
 
+# Gives an empty result its columns when a catalog has no runnable rule.
+NO_RULE = FeedRule(name="", filter_field="", filter_values=(), window=WindowSpec(1, 1), threshold=0)
+
 CATALOG_COLUMNS = ["rule_name", "version", "problem", "topic", "filter_field", "filter_values", "key_field",
                    "window_s", "slide_s", "threshold", "suppress", "gapped", "keyed"]
 
@@ -145,7 +148,7 @@ def window_counts(events: DataFrame, rules: list[FeedRule]) -> DataFrame:
 
 def _over_chunks(rules: list[FeedRule], build) -> DataFrame:
     if not rules:
-        raise ValueError("no runnable rules")
+        return build([NO_RULE]).where(F.lit(False))
     parts = [build(rules[i:i + RULES_PER_PASS]) for i in range(0, len(rules), RULES_PER_PASS)]
     return reduce(DataFrame.unionByName, parts)
 

@@ -33,6 +33,7 @@ TIMESTAMP_FIELD = "@timestamp"
 
 # JSON text whose first non-blank character opens an object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+_END_MARKER = "end-of-message"
 
 
 def allow_duplicate_keys(df: DataFrame) -> None:
@@ -53,8 +54,15 @@ def decode(feed: DataFrame, value_col: str = "msg_value") -> DataFrame:
     allow_duplicate_keys(feed)
     # The parse is a one-element generator: later filters on event fields cannot be pushed
     # below a generator's output, so they never re-inline (and re-run) the JSON parse.
-    parsed = feed.select("*", F.explode(F.array(F.try_parse_json(F.col(value_col)))).alias("_parsed"))
+    # The message is parsed inside a list that a marker ends, so text after the JSON value shows as a
+    # parse error or a further element instead of being ignored.
     raw = F.col(value_col)
+    framed = feed.select("*", F.explode(F.array(F.try_parse_json(
+        F.concat(F.lit("["), raw, F.lit(f',"{_END_MARKER}"]'))))).alias("_framed"))
+    whole = ((F.try_variant_get("_framed", "$[1]", "string") == _END_MARKER)
+             & F.try_variant_get("_framed", "$[2]", "variant").isNull())
+    parsed = (framed.select("*", F.explode(F.array(F.when(whole, F.try_variant_get("_framed", "$[0]", "variant"))))
+                            .alias("_parsed")).drop("_framed"))
     stamp = field("_parsed", TIMESTAMP_FIELD)
     reason = (
         F.when(F.col("_parsed").isNull(), F.lit(MALFORMED_JSON))

@@ -17,15 +17,23 @@ from vigil.sources.tables import LOG_FEED_SCHEMA
 
 
 def kafka_options(bootstrap_servers: str, topics: str, starting_offsets: str = "latest",
-                  group_id: str | None = None) -> dict[str, str]:
-    """Options for Spark's Kafka source (broker, topics and starting point are parameters)."""
+                  group_id: str | None = None, fail_on_data_loss: bool = True) -> dict[str, str]:
+    """Options for Spark's Kafka source (broker, topics and starting point are parameters).
+
+    A stream fails when offsets it has not read are gone, unless ``fail_on_data_loss`` is false.
+    """
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topics,
-            "startingOffsets": starting_offsets, "failOnDataLoss": "false"}
+            "startingOffsets": starting_offsets, "failOnDataLoss": str(fail_on_data_loss).lower()}
     if group_id:
         opts["kafka.group.id"] = group_id
     return opts
 
 
+def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
+    """Options for Spark's Kafka sink: where alert messages go."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
+
+
 def kafka_feed(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """The log topic as a stream in the landed-feed shape (needs the Kafka connector on the classpath)."""
     raw = spark.readStream.format("kafka").options(**options).load()

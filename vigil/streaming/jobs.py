@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigil.functions.alerttext import ALERT_FIELDS, alert_json, search_query
 from vigil.functions.jsontext import field, key_of, string_of, text_of
+from vigil.operators.catalog import NO_RULE
 from vigil.operators.decode import decode, events_of, rejects_of
 from vigil.operators.rules import FeedRule, apply_rule, rule_condition
 from vigil.operators.windows import late_window_count, watermark, with_window
@@ -50,8 +51,9 @@ def with_message(alerts: DataFrame) -> DataFrame:
 
 def rules_alert_stream(events: DataFrame, rules: list[FeedRule]) -> DataFrame:
     """Alerts of several rules over one watermarked event stream, as one stream."""
-    parts = [apply_rule(events, r, keyed_output=True).select(*CATALOG_STREAM_COLUMNS) for r in rules]
-    return reduce(DataFrame.unionByName, parts)
+    parts = [apply_rule(events, r, keyed_output=True).select(*CATALOG_STREAM_COLUMNS) for r in rules or [NO_RULE]]
+    alerts = reduce(DataFrame.unionByName, parts)
+    return alerts if rules else alerts.where(F.lit(False))
 
 
 def suppressed_rule_stream(events: DataFrame, rule: FeedRule) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.sources.snapshots import committed_versions, path_exists, snapshot_path, upsert
@@ -39,13 +40,22 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, *, available_now:
     return writer.start()
 
 
-def run_until_drained(*queries: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait for ``availableNow`` queries to finish; re-raise a failure."""
+def start_kafka_sink(alerts: DataFrame, options: dict[str, str], checkpoint: str, *,
+                     available_now: bool = False) -> StreamingQuery:
+    """Publish each alert's ``message`` as the value of one Kafka message (needs the Kafka connector).
+
+    ``options`` come from ``vigil.streaming.feeds.kafka_sink_options``. Kafka may receive a message again
+    after a restart; consumers tell alerts apart by their content.
+    """
+    return (alerts.select(F.col("message").alias("value")).writeStream.format("kafka").options(**options)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**trigger_options(available_now)).start())
+
+
+def run_until_drained(*queries: StreamingQuery) -> None:
+    """Wait for ``availableNow`` queries to finish, however long the backlog; re-raise a failure."""
     for q in queries:
-        q.awaitTermination(timeout_s)
-        if q.isActive:
-            q.stop()
-            raise TimeoutError(f"stream {q.name or q.id} did not drain in {timeout_s} s")
+        q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
 
