@@ -25,8 +25,8 @@ DICTIONARY_MAGIC = 0x184D2A5D
 #: An empty skippable frame: magic number 0x184D2A50, length 0.
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 #: A dictionary is trained on this much of an archive's first records.
-SAMPLE_BYTES = 4 << 20
-DICTIONARY_BYTES = 64 << 10
+SAMPLE_BYTES = 1 << 20
+DICTIONARY_BYTES = 32 << 10
 
 RECORD_FIELDS = "id long, url string, record_type string, refers_to long, digest string, n_bytes long, payload binary"
 
