@@ -4,8 +4,8 @@ Each distinct set of five-word shingles gets a row of min-hashes, where two sets
 agree in any column with a chance equal to their Jaccard similarity. The root of a
 tree splits all sets by a few columns, one for each repeated run; a bucket that is
 still large is split again by two more columns, so sets that merely share a common
-passage part soon. Small buckets are compared by brute force on the true shingle
-sets, in blocks where a bucket of near-copies cannot be split.
+passage part soon. Buckets are compared by brute force on the true shingle sets: small
+ones at once, and large ones whose sets agree too much to be split in blocks.
 
 Links join texts into classes. How many links a text has is counted inside its class,
 block by block, so pairs are never written out. Equal texts are one set with a weight.
@@ -28,6 +28,8 @@ SHINGLE_WORDS = 5
 #: Columns that split the root. A pair at similarity 0.8 is missed by all with a chance of 0.2 ** 7, about 1 in 80,000.
 RUNS = 7
 COLUMNS = 24
+#: A bucket where this share of the sets agrees in a fresh column holds near-copies mostly; splitting it would only repeat them.
+ALIKE = 0.7
 #: Larger buckets are split again, at most LEVELS times; what is left is compared in blocks of this size.
 BUCKET_SETS = 1000
 LEVELS = 4
@@ -124,15 +126,22 @@ def _chosen_paths(nodes: DataFrame, passing: list[str]) -> DataFrame:
         sizes = paths.groupBy("bucket").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("content"))
         first = sizes.where("n > 1").groupBy("content", "n").agg(F.min("bucket").alias("bucket"))
         split = stored(paths.join(first.select("bucket", "n"), "bucket"), "near-copy-paths", passing)
-        small = split.where((F.col("n") <= BUCKET_SETS) | F.lit(level == LEVELS)).select("bucket", "node")
-        done = small if done is None else done.unionByName(small)
         large = split.where(F.col("n") > BUCKET_SETS)
-        if level == LEVELS or large.isEmpty():
+        last = level == LEVELS or large.isEmpty()
+        if not last:
+            # Each level has columns of its own; the bucket's hash picks two, so all its sets go by the same ones.
+            fresh = (COLUMNS - RUNS) // LEVELS
+            picked = lambda branch: F.lit(RUNS + level * fresh) + F.pmod(F.pmod("bucket", F.lit(fresh)) + branch, F.lit(fresh)).cast("int")
+            alike = (large.groupBy("bucket", "n", column(picked(F.lit(1))).alias("value")).agg(F.count("*").alias("same"))
+                     .where(F.col("same") >= ALIKE * F.col("n")).select("bucket"))
+            large = large.join(alike, "bucket", "left_anti")
+            split = split.where(F.col("n") <= BUCKET_SETS).unionByName(split.join(alike, "bucket", "left_semi"))
+        whole = split.select("bucket", "node")
+        done = whole if done is None else done.unionByName(whole)
+        if last:
             break
-        # The bucket's own hash picks its next two columns, so all its sets go by the same ones.
-        next_column = F.pmod(F.xxhash64("bucket", "branch"), F.lit(COLUMNS)).cast("int")
         paths = (large.select("bucket", "node", "minhashes", F.explode(F.array(F.lit(1), F.lit(2))).alias("branch"))
-                 .select(F.xxhash64("bucket", "branch", column(next_column)).alias("bucket"), "node", "minhashes"))
+                 .select(F.xxhash64("bucket", "branch", column(picked(F.col("branch")))).alias("bucket"), "node", "minhashes"))
     return done.distinct()
 
 
