@@ -4,10 +4,12 @@ import json
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from vigil.operators.rules import FeedRule
 from vigil.operators.windows import WindowSpec
+from vigil.sources.snapshots import read_log, write_version
 from vigil.sources.tables import LOG_FEED_SCHEMA
 from vigil.streaming import jobs
 from vigil.streaming.feeds import file_stream
@@ -79,3 +81,46 @@ def test_late_event_counts_only_while_its_window_is_open(spark, scratch):
     got = dict(_alerts(spark, out))
     assert set(got[60].split()) >= {"a", "b", "c", "old"} and "late2" not in got[60].split()
     assert got[180] == "d"
+
+
+def _arrivals(spark, folder, batch_no, minutes):
+    """One file of made-up messages: (event id, arrival in minutes)."""
+    rows = [("app-logs", 0, batch_no * 100 + i, None, _msg(u, 0, "e"), T0 + timedelta(minutes=m))
+            for i, (u, m) in enumerate(minutes)]
+    spark.createDataFrame(rows, LOG_FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"b={batch_no:03d}"))
+
+
+def test_redelivered_copies_are_dropped_and_first_arrivals_pass(spark, scratch):
+    landing, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    _arrivals(spark, landing, 0, [("a", 0), ("a", 5), ("b", 1), (7, 1), (7, 1)])
+    _arrivals(spark, landing, 1, [("a", 9), ("c", 55), ("a", 55)])
+    jobs.run_dedup(file_stream(spark, landing, LOG_FEED_SCHEMA), out)
+    # A restart: one copy of "a" more than an hour on, and a first arrival that lags by 50 minutes.
+    _arrivals(spark, landing, 2, [("a", 61), ("c", 56), ("late", 11)])
+    jobs.run_dedup(file_stream(spark, landing, LOG_FEED_SCHEMA), out)
+    rows = read_log(spark, os.path.join(out, "events"), jobs.DEDUP_COLUMNS).collect()
+    passed = sorted((r["uuid"], round((r["broker_time"] - T0.replace(tzinfo=None)).total_seconds() / 60)) for r in rows)
+    assert passed == [("7", 1), ("7", 1), ("a", 0), ("a", 55), ("a", 61), ("b", 1), ("c", 55), ("late", 11)]
+
+
+def test_late_log_survives_a_stop_between_its_two_writes(spark, scratch, monkeypatch):
+    events = lambda seconds: spark.createDataFrame(
+        [("t", 0, s, f"e{s}", T0 + timedelta(seconds=s), T0, json.dumps({"type": "error", "host": "h"})) for s in seconds],
+        "topic string, kafka_partition int, msg_offset long, uuid string, event_time timestamp, broker_time timestamp, m string"
+    ).withColumn("payload", F.parse_json("m"))
+    rule = FeedRule("errors", "type", ("error",), WindowSpec(60), threshold=1, key_field="host")
+    log_batch = jobs.late_event_logger(rule, scratch)
+    log_batch(events([0, 300]), 0)
+
+    def stop_at_mark(df, root, version):
+        if root.endswith("high_water"):
+            raise RuntimeError("stopped")
+        write_version(df, root, version)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "write_version", stop_at_mark)
+        with pytest.raises(RuntimeError):
+            log_batch(events([10, 900]), 1)
+    log_batch(events([10, 900]), 1)
+    log_batch(events([600]), 2)
+    late = read_log(spark, os.path.join(scratch, "log"), jobs.LATE_LOG_COLUMNS)
+    assert sorted(r["uuid"] for r in late.collect()) == ["e10", "e600"]

@@ -14,6 +14,7 @@ shuffle groups all (rule, key, window) triples together.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -153,18 +154,20 @@ def _over_chunks(rules: list[FeedRule], build) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def catalog_alerts(events: DataFrame, rules: list[FeedRule], uuid_col: str = "uuid") -> DataFrame:
+def catalog_alerts(events: DataFrame, rules: list[FeedRule], uuid_col: str = "uuid",
+                   keep: Callable[[DataFrame], DataFrame] = lambda matched: matched) -> DataFrame:
     """Alerts of all rules in one pass over ``events`` (decoded, with a ``uuid`` text column).
 
     Returns ``name, key, window_start, window_end, event_count, uuids,
     shortDesc, desc, esQuery``; counts are taken first and evidence is
-    collected only for windows that fire.
+    collected only for windows that fire. Both steps read the matched events:
+    ``keep`` may store them, so that the feed is decoded once only.
     """
     from vigil.functions.alerttext import search_query
 
     def one_pass(chunk: list[FeedRule]) -> DataFrame:
-        expanded = expand_windows(
-            tag_rules(events.select("topic", "payload", "event_time", uuid_col), chunk), chunk)
+        matched = tag_rules(events.select("topic", "payload", "event_time", uuid_col), chunk)
+        expanded = expand_windows(keep(matched.select("rule_id", "key", "event_time", uuid_col)), chunk)
         group = ["rule_id", "key", "window_start", "window_end"]
         thresholds = _rule_attr(chunk, [r.threshold for r in chunk], "int")
         fired = (expanded.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))

@@ -152,4 +152,5 @@ def late_window_count(time_col: Column, cutoff: Column, spec: WindowSpec) -> Col
     first_k = F.floor((t - size) / slide) + 1
     last_k = F.floor(t / slide)
     closed_upto = F.least(last_k, F.floor((cut - size) / slide))
-    return F.coalesce(F.greatest(closed_upto - first_k + 1, F.lit(0)), F.lit(0)).cast("int")
+    # least() skips a NULL, so an event with no cutoff needs its own branch.
+    return F.when(cut.isNull(), 0).otherwise(F.greatest(closed_upto - first_k + 1, F.lit(0))).cast("int")

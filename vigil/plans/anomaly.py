@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from vigil.sources.tables import read_auth_events
 
 
+# Stands for the hour of a login without a time, which counts as a value of its own.
+NO_HOUR = -1
+
+
 def _surprise(count_same: Column, total: Column, distinct: Column) -> Column:
     """-log of the smoothed share of this value among the account's other logins.
 
@@ -30,10 +34,10 @@ def _surprise(count_same: Column, total: Column, distinct: Column) -> Column:
 
 
 def login_scores(auth: DataFrame) -> DataFrame:
-    logins = auth.where(F.col("user_name").isNotNull() & F.col("event_time").isNotNull()).select(
+    logins = auth.where(F.col("user_name").isNotNull()).select(
         "auth_id", "user_name", "event_time", "src_ip", "method", "outcome",
-        F.hour(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("event_time").cast("timestamp_ntz")))
-        .cast("string").alias("hour"),
+        F.coalesce(F.hour(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("event_time").cast("timestamp_ntz"))),
+                   F.lit(NO_HOUR)).alias("hour"),
         F.coalesce(F.col("src_ip"), F.lit("")).alias("src"),
         F.coalesce(F.col("method"), F.lit("")).alias("meth"),
     )
@@ -46,7 +50,7 @@ def login_scores(auth: DataFrame) -> DataFrame:
                   .withColumn(f"{aspect}_score",
                               _surprise(F.col(f"{aspect}_n"), F.col("logins"), F.col(f"{aspect}_values"))))
     return scored.select(
-        "auth_id", "user_name", "event_time", "src_ip", F.col("hour").cast("int").alias("hour_utc"),
+        "auth_id", "user_name", "event_time", "src_ip", F.nullif("hour", F.lit(NO_HOUR)).alias("hour_utc"),
         "method", "outcome", "logins",
         F.col("src_score"), F.col("hour_score"), F.col("meth_score").alias("method_score"),
         ((F.col("src_score") + F.col("hour_score") + F.col("meth_score")) / 3).alias("anomaly_score"),

@@ -19,7 +19,7 @@ from vigil.operators.rules import FeedRule, rule_condition
 from vigil.operators.windows import WindowSpec, collect_windows
 from vigil.plans import rulebook
 from vigil.plans.duckdb_sql import rule_alerts_sql
-from vigil.plans.feed import decoded_feed, feed_events, with_uuid
+from vigil.plans.feed import decoded_feed, feed_events, stored_matches, with_uuid
 from vigil.sources.sinks import join_path, read_table, write_alert_messages, write_table
 from vigil.workspace import run_dir
 
@@ -38,7 +38,7 @@ def replay_on_events(events: DataFrame, rule: FeedRule) -> DataFrame:
     (where Spark shares repeated sub-expressions) instead of in a filter.
     """
     lead = ["key"] if rule.key_field else []
-    return catalog_alerts(events, [rule]).select(*lead, *RULE_ALERT_COLUMNS)
+    return catalog_alerts(events, [rule], keep=stored_matches).select(*lead, *RULE_ALERT_COLUMNS)
 
 
 def feed_rule_alert_replay(spark: SparkSession, tables_dir: str) -> DataFrame:

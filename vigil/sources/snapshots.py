@@ -10,6 +10,7 @@ change produces the same next version.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,32 @@ def snapshot_path(root: str, version: int) -> str:
     return posixpath.join(root, f"v={version:012d}")
 
 
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write ``df`` as a version unless that is committed already, so a repeated batch changes nothing.
+
+    What an attempt left that stopped half-way stays where it is and never counts.
+    """
+    spark = df.sparkSession
+    if any(v == version for v, _ in committed_versions(spark, root)):
+        return
+    target = snapshot_path(root, version)
+    if path_exists(spark, target):
+        target = f"{target}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(target)
+
+
+def read_before(spark: SparkSession, root: str, version: int, schema: str) -> DataFrame:
+    """The latest version before ``version``; no rows if there is none."""
+    earlier = [path for v, path in committed_versions(spark, root) if v < version]
+    return spark.read.schema(schema).parquet(earlier[-1]) if earlier else spark.createDataFrame([], schema)
+
+
+def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of all committed versions together, where each version holds the rows that one batch added."""
+    paths = list(dict(committed_versions(spark, root)).values())
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest committed version of a snapshot table, or None."""
     versions = committed_versions(spark, root)

@@ -10,14 +10,10 @@ once, when the watermark passes its end.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigil.functions.alerttext import ALERT_FIELDS, alert_json, search_query
 from vigil.functions.jsontext import field, key_of, string_of, text_of
@@ -27,12 +23,14 @@ from vigil.operators.rules import FeedRule, apply_rule, rule_condition
 from vigil.operators.windows import late_window_count, watermark, with_window
 from vigil.plans.ingest import ingest_rows, typed_auth
 from vigil.sources.sinks import join_path
-from vigil.sources.snapshots import committed_versions, path_exists, snapshot_path
+from vigil.sources.snapshots import read_before, write_version
 from vigil.streaming.runner import run_until_drained, start_file_sink, start_snapshot_sink, trigger_options
 
 WATERMARK_DELAY_S = 10
 # Redelivered copies closer than this to the first arrival are dropped.
 DEDUP_HORIZON_S = 600
+# How long the first arrival of an event id is remembered.
+DEDUP_MEMORY_S = 3600
 
 CATALOG_STREAM_COLUMNS = ["name", "key", "window_start", "window_end", "event_count", "uuids",
                           "shortDesc", "desc", "esQuery"]
@@ -75,17 +73,13 @@ def suppressed_rule_stream(events: DataFrame, rule: FeedRule) -> DataFrame:
     buckets = windows.groupBy(
         "key", F.window(F.window_time("window"), f"{bucket_s} seconds").alias("bucket")).agg(
         F.count(F.lit(1)).alias("window_count"), F.flatten(F.collect_list("events")).alias("_all"))
-    ids = F.array_distinct(F.transform("_all", lambda e: e["uuid"]))
-    first_seen = F.sort_array(F.transform(ids, lambda u: F.struct(
-        F.array_min(F.transform(F.filter("_all", lambda e: e["uuid"].eqNullSafe(u)),
-                                lambda e: e["event_time"])).alias("first_time"),
-        u.alias("uuid"))))
+    # In order of time, the first of each id is its earliest event.
+    ids = F.array_distinct(F.transform(F.sort_array("_all"), lambda e: e["uuid"]))
     return buckets.select(
         "key", F.col("bucket.start").alias("bucket_start"), F.col("bucket.end").alias("bucket_end"),
-        "window_count", first_seen.alias("_ids"),
+        "window_count", ids.alias("uuids"),
     ).select("key", "bucket_start", "bucket_end", "window_count",
-             F.size("_ids").cast("long").alias("uuid_count"),
-             F.transform("_ids", lambda e: e["uuid"]).alias("uuids"),
+             F.size("uuids").cast("long").alias("uuid_count"), "uuids",
              F.lit(rule.name).alias("name")).withColumn("esQuery", search_query(F.col("uuids"), "null"))
 
 
@@ -104,49 +98,40 @@ def live_window_counts_stream(events: DataFrame, size_s: int = 300) -> DataFrame
         "host", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "events")
 
 
-DEDUP_OUTPUT = "topic string, kafka_partition int, msg_offset long, uuid string, event_time timestamp, broker_time timestamp"
-
-
-def _keep_first_arrivals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per event id: pass the first arrival and any copy more than the horizon after the last one passed."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(
-        ["broker_time", "topic", "kafka_partition", "msg_offset"], kind="stable")
-    first = pd.Timestamp(state.get[0], unit="us") if state.exists else None
-    horizon = pd.Timedelta(seconds=DEDUP_HORIZON_S)
-    keep = []
-    for t in rows["broker_time"]:
-        t = pd.Timestamp(t)
-        if first is None or t - first > horizon:
-            keep.append(True)
-            first = t
-        else:
-            keep.append(False)
-    first_us = int(first.value // 1000)
-    state.update((first_us,))
-    state.setTimeoutTimestamp(first_us // 1000 + DEDUP_HORIZON_S * 1000)
-    out = rows[keep]
-    yield out[["topic", "kafka_partition", "msg_offset", "uuid", "event_time", "broker_time"]]
-
-
-def dedup_redelivered_stream(feed: DataFrame, watermark_delay_s: int = 60) -> DataFrame:
-    """Decoded events without redelivered copies: bounded state per event id, first arrival kept.
-
-    Copies are recognised by a JSON-string ``uuid``; other events always pass.
-    State per id lives until the arrival-time watermark passes the horizon.
+DEDUP_COLUMNS = "topic string, kafka_partition int, msg_offset long, uuid string, event_time timestamp, broker_time timestamp"
+FIRST_ARRIVALS = "id string, first timestamp"
+
+
+def first_arrival_writer(out_dir: str):
+    """A ``foreachBatch`` function appending decoded events without their redelivered copies to ``out_dir/events``.
+
+    An event id's first arrival passes, however late its partition lags; copies pass only when they arrive
+    more than ``DEDUP_HORIZON_S`` after it. First arrivals are remembered for ``DEDUP_MEMORY_S``, in a table
+    that each batch replaces. Events whose ``uuid`` is not a JSON string always pass.
     """
-    events = events_of(decode(feed)).select(
-        "topic", "kafka_partition", "msg_offset", "event_time", "broker_time",
-        text_of(field("payload", "uuid")).alias("uuid"), string_of(field("payload", "uuid")).alias("_id"))
-    marked = watermark(events, "broker_time", watermark_delay_s, name="arrivals")
-    with_id = marked.where(F.col("_id").isNotNull())
-    deduped = with_id.groupBy("_id").applyInPandasWithState(
-        _keep_first_arrivals, DEDUP_OUTPUT, "first_us long", "append", GroupStateTimeout.EventTimeTimeout)
-    passthrough = marked.where(F.col("_id").isNull()).select(
-        "topic", "kafka_partition", "msg_offset", "uuid", "event_time", "broker_time")
-    return deduped.unionByName(passthrough)
+    firsts_root, events_root = join_path(out_dir, "first_arrivals"), join_path(out_dir, "events")
+    columns = ["topic", "kafka_partition", "msg_offset", "uuid", "event_time", "broker_time"]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        known = read_before(batch.sparkSession, firsts_root, batch_id, FIRST_ARRIVALS)
+        batch = batch.persist()
+        named = batch.where(F.col("id").isNotNull())
+        arrival = F.struct("broker_time", "topic", "kafka_partition", "msg_offset", "event_time", "uuid")
+        ids = (named.groupBy("id").agg(F.min(arrival).alias("row"), F.max("broker_time").alias("last"))
+               .join(known, "id", "left")
+               .withColumn("reopens", F.least("first", "row.broker_time") + F.expr(f"INTERVAL {DEDUP_HORIZON_S} SECONDS")))
+        new = ids.where(F.col("first").isNull() | (F.col("row.broker_time") < F.col("first"))).select("row.*")
+        again = (named.join(ids.where(F.col("last") > F.col("reopens")).select("id", "reopens"), "id")
+                 .where(F.col("broker_time") > F.col("reopens")))
+        passed = [rows.select(*columns) for rows in (batch.where(F.col("id").isNull()), new, again)]
+        write_version(reduce(DataFrame.unionByName, passed), events_root, batch_id)
+
+        oldest = batch.agg(F.max("broker_time") - F.expr(f"INTERVAL {DEDUP_MEMORY_S} SECONDS")).first()[0]
+        firsts = (known.unionByName(named.select("id", F.col("broker_time").alias("first")))
+                  .groupBy("id").agg(F.min("first").alias("first")))
+        write_version(firsts if oldest is None else firsts.where(F.col("first") >= F.lit(oldest)), firsts_root, batch_id)
+        batch.unpersist()
+    return write_batch
 
 
 # Running the jobs: each takes a streaming feed and an output folder it owns.
@@ -222,14 +207,19 @@ def run_live_window_counts(feed: DataFrame, out_dir: str, available_now: bool =
 
 
 def run_dedup(feed: DataFrame, out_dir: str, available_now: bool = True) -> None:
-    q = start_file_sink(dedup_redelivered_stream(feed), join_path(out_dir, "events"),
-                        join_path(out_dir, "_checkpoints", "events"), available_now=available_now)
+    """Decoded events without redelivered copies; read them with ``read_log(spark, out_dir/events, DEDUP_COLUMNS)``."""
+    events = events_of(decode(feed)).select(
+        "topic", "kafka_partition", "msg_offset", "event_time", "broker_time",
+        text_of(field("payload", "uuid")).alias("uuid"), string_of(field("payload", "uuid")).alias("id"))
+    q = (events.writeStream.foreachBatch(first_arrival_writer(out_dir))
+         .option("checkpointLocation", join_path(out_dir, "_checkpoints", "events"))
+         .trigger(**trigger_options(available_now)).start())
     if available_now:
         run_until_drained(q)
 
 
-LATE_LOG_COLUMNS = ["name", "topic", "kafka_partition", "msg_offset", "uuid", "event_time", "broker_time",
-                    "cutoff", "late_windows"]
+LATE_LOG_COLUMNS = ("name string, topic string, kafka_partition int, msg_offset long, uuid string, event_time timestamp, "
+                    "broker_time timestamp, cutoff timestamp, late_windows int")
 
 
 def late_event_logger(rule: FeedRule, out_dir: str, delay_s: int = WATERMARK_DELAY_S):
@@ -238,17 +228,14 @@ def late_event_logger(rule: FeedRule, out_dir: str, delay_s: int = WATERMARK_DEL
     The watermark a micro-batch runs under is the highest event time of all
     earlier batches minus the delay; it is kept in a small snapshot table
     next to the log. An event is logged once per arrival with the number of
-    its windows already closed; each batch writes its own log folder once.
+    its windows already closed. A batch that is repeated writes what is missing
+    of its log entry and its mark, and nothing twice.
     """
     mark_root = join_path(out_dir, "high_water")
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = join_path(out_dir, "log", f"batch={batch_id:012d}")
-        if path_exists(spark, join_path(target, "_SUCCESS")):
-            return
-        earlier = [p for v, p in committed_versions(spark, mark_root) if v < batch_id]
-        seen = spark.read.parquet(earlier[-1]).first()["high"] if earlier else None
+        seen = read_before(spark, mark_root, batch_id, "high long").agg(F.max("high")).first()[0]
         cutoff = F.lit(None).cast("timestamp") if seen is None else F.timestamp_micros(
             F.lit(int(seen) - delay_s * 1_000_000))
         batch = batch.persist()
@@ -257,16 +244,9 @@ def late_event_logger(rule: FeedRule, out_dir: str, delay_s: int = WATERMARK_DEL
                         "event_time", "broker_time", cutoff.alias("cutoff"))
                 .withColumn("late_windows", late_window_count(F.col("event_time"), F.col("cutoff"), rule.window))
                 .where(F.col("late_windows") >= 1))
-        if path_exists(spark, target):
-            # An earlier attempt of this batch stopped half-way; its folder is left as it is.
-            target = f"{target}-{uuid.uuid4().hex[:12]}"
-        late.write.mode("errorifexists").parquet(target)
-        high = batch.agg(F.max(F.unix_micros("event_time")).alias("h")).first()["h"]
-        new_high = max(v for v in (seen, high) if v is not None) if (seen, high) != (None, None) else None
-        mark = snapshot_path(mark_root, batch_id)
-        if path_exists(spark, mark):
-            mark = f"{mark}-{uuid.uuid4().hex[:12]}"
-        spark.createDataFrame([(new_high,)], "high long").coalesce(1).write.mode("errorifexists").parquet(mark)
+        write_version(late, join_path(out_dir, "log"), batch_id)
+        high = F.greatest(F.max(F.unix_micros("event_time")), F.lit(seen).cast("long"))
+        write_version(batch.agg(high.alias("high")), mark_root, batch_id)
         batch.unpersist()
     return log_batch
 

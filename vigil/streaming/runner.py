@@ -10,13 +10,11 @@ batch finds its version already committed and skips it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigil.sources.snapshots import committed_versions, path_exists, snapshot_path, upsert
+from vigil.sources.snapshots import committed_versions, upsert, write_version
 
 # The checkpoint interval of the production jobs.
 CHECKPOINT_INTERVAL = "10 seconds"
@@ -64,17 +62,9 @@ def merge_into_snapshot(root: str, keys: list[str]):
     """A ``foreachBatch`` function that upserts each batch's rows by ``keys`` into a snapshot table."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = snapshot_path(root, batch_id)
-        committed = committed_versions(spark, root)
-        if any(v == batch_id for v, _ in committed):
-            return
-        versions = [p for v, p in committed if v < batch_id]
+        versions = [p for v, p in committed_versions(spark, root) if v < batch_id]
         batch = batch.persist()
-        merged = upsert(spark.read.parquet(versions[-1]) if versions else None, batch, keys)
-        if path_exists(spark, target):
-            # An earlier attempt of this batch stopped half-way; commit under a fresh name.
-            target = snapshot_path(root, batch_id) + "-" + uuid.uuid4().hex[:12]
-        merged.write.mode("errorifexists").parquet(target)
+        write_version(upsert(spark.read.parquet(versions[-1]) if versions else None, batch, keys), root, batch_id)
         batch.unpersist()
     return merge
 
