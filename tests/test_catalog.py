@@ -96,3 +96,17 @@ def test_a_catalog_without_runnable_rules_gives_an_empty_table(spark, sf01):
     events = feed_events(spark, sf01)
     assert window_counts(events, []).count() == 0
     assert catalog_alerts(events, []).count() == 0
+
+
+def test_reports_count_the_alerts_of_the_replay(spark, sf01):
+    alerts = catalog_jobs.catalog_replay(spark, sf01).select("name", "key", "window_start", "event_count").collect()
+    expected = {}
+    for r in alerts:
+        day = expected.setdefault((r["name"], r["window_start"].date()), [0, set(), 0, 0])
+        day[0] += 1
+        day[1].add(r["key"])
+        day[2] += r["event_count"]
+        day[3] = max(day[3], r["event_count"])
+    got = {(r["name"], r["day"]): [r["alerts"], r["keys"], r["events"], r["max_events"]]
+           for r in catalog_jobs.alert_volume_by_rule(spark, sf01).collect()}
+    assert got == {k: [n, len(keys), events, most] for k, (n, keys, events, most) in expected.items()}
