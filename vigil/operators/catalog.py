@@ -14,17 +14,17 @@ shuffle groups all (rule, key, window) triples together.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.jsontext import field, key_of, text_of
 from vigil.operators.rules import FeedRule
 from vigil.operators.windows import WindowSpec
 
-# Rules evaluated per pass over the feed; larger catalogs take several passes.
+# Rules evaluated per pass over the feed (an even number); larger catalogs take several passes.
 RULES_PER_PASS = 64
 
 # Gives an empty result its columns when a catalog has no runnable rule.
@@ -34,17 +34,21 @@ CATALOG_COLUMNS = ["rule_name", "version", "problem", "topic", "filter_field", "
                    "window_s", "slide_s", "threshold", "suppress", "gapped", "keyed"]
 
 
-def resolve_catalog(rules: DataFrame) -> DataFrame:
-    """One row per rule_name: its highest version, why it cannot run (or NULL), effective slide."""
-    newest = Window.partitionBy("rule_name").orderBy(F.col("version").desc())
-    latest = rules.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
-    problem = (
-        F.when(~F.col("enabled"), F.lit("disabled"))
-        .when(F.col("window_s") <= 0, F.lit("bad_window"))
+def parameter_problem() -> Column:
+    """The first parameter of a catalog row that makes no sense, or NULL."""
+    return (
+        F.when(F.col("window_s") <= 0, F.lit("bad_window"))
         .when(F.col("slide_s").isNotNull() & (F.col("slide_s") <= 0), F.lit("bad_slide"))
         .when(F.col("threshold").isNull() | (F.col("threshold") < 0), F.lit("bad_threshold"))
         .when(F.coalesce(F.size("filter_values"), F.lit(0)) <= 0, F.lit("no_values"))
     )
+
+
+def resolve_catalog(rules: DataFrame) -> DataFrame:
+    """One row per rule_name: its highest version, why it cannot run (or NULL), effective slide."""
+    newest = Window.partitionBy("rule_name").orderBy(F.col("version").desc())
+    latest = rules.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
+    problem = F.when(~F.col("enabled"), F.lit("disabled")).otherwise(parameter_problem())
     slide = F.coalesce(F.col("slide_s"), F.col("window_s"))
     return latest.select(
         "rule_name", "version", problem.alias("problem"), "topic", "filter_field", "filter_values",
@@ -62,15 +66,29 @@ def runnable_rules(rules: DataFrame) -> list[FeedRule]:
     """
     rows = (resolve_catalog(rules).where(F.col("problem").isNull())
             .orderBy("rule_name").collect())
-    return [
-        FeedRule(
-            name=r["rule_name"], filter_field=r["filter_field"], filter_values=tuple(r["filter_values"]),
-            window=WindowSpec(int(r["window_s"]), int(r["slide_s"])), threshold=int(r["threshold"]),
-            key_field=r["key_field"], topic=r["topic"], short_desc=r["short_desc"], desc=r["description"],
-            suppress=bool(r["suppress"]),
-        )
-        for r in rows
-    ]
+    return [compiled(r) for r in rows]
+
+
+def compiled(r: Row) -> FeedRule:
+    """The rule that a catalog row with sensible parameters describes."""
+    return FeedRule(
+        name=r["rule_name"], filter_field=r["filter_field"], filter_values=tuple(r["filter_values"]),
+        window=WindowSpec(int(r["window_s"]), int(r["slide_s"] or r["window_s"])), threshold=int(r["threshold"]),
+        key_field=r["key_field"], topic=r["topic"], short_desc=r["short_desc"], desc=r["description"],
+        suppress=bool(r["suppress"]),
+    )
+
+
+def version_pairs(rules: DataFrame) -> list[tuple[Row, Row]]:
+    """Per rule, the catalog rows of its two newest versions with sensible parameters, the older first.
+
+    Disabled versions count, so drafts can be compared. Rules with fewer than two such versions are left out.
+    """
+    newest = Window.partitionBy("rule_name").orderBy(F.col("version").desc())
+    rows = (rules.where(parameter_problem().isNull()).dropDuplicates(["rule_name", "version"])
+            .withColumn("_rank", F.row_number().over(newest)).where("_rank <= 2")
+            .orderBy("rule_name", "version").collect())
+    return [(old, new) for old, new in zip(rows, rows[1:]) if old["rule_name"] == new["rule_name"]]
 
 
 def _floor_div(a: Column, b: Column) -> Column:
@@ -136,14 +154,23 @@ def _rule_attr(rules: list[FeedRule], values: list, cast: str) -> Column:
     return F.element_at(arr, F.col("rule_id") + 1)
 
 
-def window_counts(events: DataFrame, rules: list[FeedRule]) -> DataFrame:
-    """Event count of every non-empty (rule, key, window): ``rule_id, name, key, window_start, window_end, event_count``."""
+def window_counts(events: DataFrame, rules: list[FeedRule], carried: Sequence[str] = (),
+                  extend: Callable[[DataFrame], DataFrame] = lambda matched: matched,
+                  measures: dict[str, Column] | None = None) -> DataFrame:
+    """Event count of every non-empty (rule, key, window): ``name, key, window_start, window_end, event_count``.
+
+    ``measures`` are further aggregates of each window. They may use the ``carried`` columns of ``events``
+    and what ``extend`` adds to the matched events.
+    """
+    measures = measures or {}
+
     def one_pass(chunk: list[FeedRule]) -> DataFrame:
-        expanded = expand_windows(tag_rules(events.select("topic", "payload", "event_time"), chunk), chunk)
-        counted = expanded.groupBy("rule_id", "key", "window_start", "window_end").agg(
-            F.count(F.lit(1)).alias("event_count"))
+        columns = dict.fromkeys(["topic", "payload", "event_time", *carried])
+        matched = tag_rules(events.select(*columns), chunk).select("rule_id", "key", "event_time", *carried)
+        counted = expand_windows(extend(matched), chunk).groupBy("rule_id", "key", "window_start", "window_end").agg(
+            F.count(F.lit(1)).alias("event_count"), *[m.alias(name) for name, m in measures.items()])
         return counted.select(_rule_attr(chunk, [r.name for r in chunk], "string").alias("name"),
-                              "key", "window_start", "window_end", "event_count")
+                              "key", "window_start", "window_end", "event_count", *measures)
     return _over_chunks(rules, one_pass)
 
 
@@ -185,3 +212,29 @@ def catalog_alerts(events: DataFrame, rules: list[FeedRule], uuid_col: str = "uu
             _rule_attr(chunk, [r.desc for r in chunk], "string").alias("desc"),
         ).withColumn("esQuery", search_query(F.col("uuids"), "null"))
     return _over_chunks(rules, one_pass)
+
+
+def version_changes(events: DataFrame, pairs: list[tuple[FeedRule, FeedRule]], row_id: Sequence[str],
+                    keep: Callable[[DataFrame], DataFrame] = lambda matched: matched) -> DataFrame:
+    """Events that only one of two versions of a rule flags: ``name, added, event_time, uuid`` and ``row_id``.
+
+    A version flags an event that lies in at least one of its windows over the threshold. Rows with
+    equal ``row_id`` are copies and are judged alike; each gives a row. ``keep`` may store the matched events.
+    """
+    def one_pass(chunk: list[FeedRule]) -> DataFrame:
+        columns = dict.fromkeys(["topic", "payload", "event_time", "uuid", *row_id])
+        matched = keep(tag_rules(events.select(*columns), chunk).select("rule_id", "key", "event_time", "uuid", *row_id))
+        expanded = expand_windows(matched, chunk)
+        window = ["rule_id", "key", "window_start"]
+        fired = (expanded.groupBy(*window).agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > _rule_attr(chunk, [r.threshold for r in chunk], "int")).select(*window))
+        flagged = (expanded.join(fired, [expanded[c].eqNullSafe(fired[c]) for c in window], "left_semi")
+                   .select("rule_id", *row_id).distinct())
+        # Versions of one rule follow each other, the older at an even place.
+        one_sided = (flagged.groupBy(F.floor(F.col("rule_id") / 2).alias("_pair"), *row_id)
+                     .agg(F.min("rule_id").alias("rule_id"), F.count(F.lit(1)).alias("_sides"))
+                     .where("_sides = 1").select("rule_id", *row_id))
+        return matched.join(one_sided, ["rule_id", *row_id], "left_semi").select(
+            _rule_attr(chunk, [r.name for r in chunk], "string").alias("name"),
+            (F.col("rule_id") % 2 == 1).alias("added"), "event_time", "uuid", *row_id)
+    return _over_chunks([rule for pair in pairs for rule in pair], one_pass)

@@ -52,15 +52,15 @@ def suppress_fired(evidence: DataFrame, spec: WindowSpec, name: str, keyed: bool
     ).withColumn("esQuery", search_query(F.col("uuids"), "null"))
 
 
-def chain_windows(alerts: DataFrame, group: list[str]) -> DataFrame:
-    """Label each fired window with its chain: windows overlapping or touching, per ``group``.
+def chain_windows(alerts: DataFrame, group: list[str], gap_s: int = 0) -> DataFrame:
+    """Label each fired window with its chain: windows at most ``gap_s`` seconds apart (0: overlapping or touching).
 
     Gaps and islands: ordered by start, a window opens a new chain when it
-    starts after every earlier window of the group has ended. Adds ``chain``.
+    starts more than the gap after every earlier window of the group has ended. Adds ``chain``.
     """
     order = Window.partitionBy(*group).orderBy("window_start", "window_end")
     reach = F.max(F.unix_micros("window_end")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reach.isNull() | (F.unix_micros("window_start") > reach), 1).otherwise(0)
+    opens = F.when(reach.isNull() | (F.unix_micros("window_start") > reach + gap_s * 1_000_000), 1).otherwise(0)
     marked = alerts.withColumn("_opens", opens)
     return marked.withColumn(
         "chain", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_opens")

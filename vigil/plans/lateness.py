@@ -19,6 +19,12 @@ WATERMARK_DELAY_S = 10
 ARRIVAL_BUCKET_S = 1
 
 
+def seen_before(events: DataFrame) -> DataFrame:
+    """``seen_max`` for each arrival: the highest event time among all events that arrived strictly earlier."""
+    bucket = F.floor(F.unix_micros("broker_time") / F.lit(ARRIVAL_BUCKET_S * 1_000_000))
+    return max_before(events, ARRIVAL, "event_time", bucket, "seen_max")
+
+
 def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed-login events late for at least one of their brute-force windows.
 
@@ -28,8 +34,7 @@ def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rule = rulebook.SSH_BRUTEFORCE
     events = with_uuid(events_of(decoded_feed(spark, tables_dir)))
-    bucket = F.floor(F.unix_micros("broker_time") / F.lit(ARRIVAL_BUCKET_S * 1_000_000))
-    seen = max_before(events.select(*ARRIVAL, "event_time"), ARRIVAL, "event_time", bucket, "seen_max")
+    seen = seen_before(events.select(*ARRIVAL, "event_time"))
     matching = events.where(rule_condition(rule) & field("payload", rule.key_field).isNotNull())
     joined = matching.join(seen, ARRIVAL).select(
         "topic", "kafka_partition", "msg_offset", "uuid", "event_time", "broker_time",
