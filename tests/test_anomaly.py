@@ -1,8 +1,9 @@
-"""Login scores on a few made-up logins."""
+"""Login scores on a few made-up logins, and against analysts' verdicts."""
 
+import os
 from datetime import datetime
 
-from vigil.plans.anomaly import login_scores
+from vigil.plans.anomaly import account_login_scores, login_scores
 
 
 def test_a_login_without_a_time_is_scored(spark):
@@ -12,3 +13,14 @@ def test_a_login_without_a_time_is_scored(spark):
     got = {r["auth_id"]: r for r in login_scores(auth).collect()}
     assert {k: r["hour_utc"] for k, r in got.items()} == {1: 8, 2: 8, 3: None}
     assert got[3]["anomaly_score"] > got[1]["anomaly_score"] == got[2]["anomaly_score"]
+
+
+def test_compromised_logins_score_high(spark, sf01):
+    scores = account_login_scores(spark, sf01).toPandas().set_index("login_id").anomaly_score
+    assert scores.index.is_unique
+    reviews = spark.read.parquet(os.path.join(sf01, "login_reviews.parquet")).dropna(subset=["verdict"]).toPandas()
+    verdicts = reviews.sort_values("reviewed_at").groupby("login_id").verdict.last()
+    both = verdicts.to_frame().join(scores, how="inner")
+    ranks, bad = both.anomaly_score.rank(), both.verdict == "compromised"
+    auc = (ranks[bad].sum() - bad.sum() * (bad.sum() + 1) / 2) / (bad.sum() * (~bad).sum())
+    assert auc > 0.75, auc

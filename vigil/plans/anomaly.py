@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.sources.tables import read_auth_events
+from vigil.sources.tables import read_account_logins, read_auth_events
 
 
 # Stands for the hour of a login without a time, which counts as a value of its own.
@@ -33,9 +33,10 @@ def _surprise(count_same: Column, total: Column, distinct: Column) -> Column:
     return -F.log(count_same / (total + distinct))
 
 
-def login_scores(auth: DataFrame) -> DataFrame:
+def login_scores(auth: DataFrame, id_col: str = "auth_id") -> DataFrame:
+    """Rarity of source, hour and method for every login with an account; ``anomaly_score`` is their mean."""
     logins = auth.where(F.col("user_name").isNotNull()).select(
-        "auth_id", "user_name", "event_time", "src_ip", "method", "outcome",
+        id_col, "user_name", "event_time", "src_ip", "method", "outcome",
         F.coalesce(F.hour(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("event_time").cast("timestamp_ntz"))),
                    F.lit(NO_HOUR)).alias("hour"),
         F.coalesce(F.col("src_ip"), F.lit("")).alias("src"),
@@ -50,7 +51,7 @@ def login_scores(auth: DataFrame) -> DataFrame:
                   .withColumn(f"{aspect}_score",
                               _surprise(F.col(f"{aspect}_n"), F.col("logins"), F.col(f"{aspect}_values"))))
     return scored.select(
-        "auth_id", "user_name", "event_time", "src_ip", F.nullif("hour", F.lit(NO_HOUR)).alias("hour_utc"),
+        id_col, "user_name", "event_time", "src_ip", F.nullif("hour", F.lit(NO_HOUR)).alias("hour_utc"),
         "method", "outcome", "logins",
         F.col("src_score"), F.col("hour_score"), F.col("meth_score").alias("method_score"),
         ((F.col("src_score") + F.col("hour_score") + F.col("meth_score")) / 3).alias("anomaly_score"),
@@ -60,3 +61,8 @@ def login_scores(auth: DataFrame) -> DataFrame:
 def login_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every authentication attempt with its per-account rarity scores (higher is more unusual)."""
     return login_scores(read_auth_events(spark, tables_dir))
+
+
+def account_login_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every login of the account history once, with its rarity scores: where to look for stolen passwords."""
+    return login_scores(read_account_logins(spark, tables_dir).dropDuplicates(["login_id"]), "login_id")

@@ -76,6 +76,16 @@ ALERT_TRIAGE_SCHEMA = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+ACCOUNT_LOGINS_SCHEMA = T.StructType([
+    T.StructField("login_id", T.LongType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("user_name", T.StringType()),
+    T.StructField("src_ip", T.StringType()),
+    T.StructField("host", T.StringType()),
+    T.StructField("method", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+])
+
 # The shared product-events table: ts is a wall-clock TIMESTAMP_NTZ meant as UTC.
 EVENTS_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -92,6 +102,7 @@ SCHEMAS = {
     "conn_events": CONN_EVENTS_SCHEMA,
     "detection_rules": DETECTION_RULES_SCHEMA,
     "alert_triage": ALERT_TRIAGE_SCHEMA,
+    "account_logins": ACCOUNT_LOGINS_SCHEMA,
     "events": EVENTS_SCHEMA,
 }
 
@@ -125,5 +136,9 @@ def read_alert_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "alert_triage")
 
 
+def read_account_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "account_logins")
+
+
 def read_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "events")
