@@ -38,6 +38,26 @@ def test_packing_round_trip(spark, scratch, tokenizer):
     assert packing.pack_documents(docs.where("doc_id < 0"), tokenizer, 256, 1).count() == 0
 
 
+def test_packing_keeps_the_order_of_the_table(spark, scratch, tokenizer):
+    rng = random.Random(5)
+    texts = ["ba " * rng.randint(1, 600) for _ in range(3000)]
+    texts[30] = texts[1500] = texts[2970] = "lo ne " * 40  # one document, used three times
+    rows = [(7 if i in (30, 1500, 2970) else i + 10, t, i) for i, t in enumerate(texts)]
+    path = os.path.join(scratch, "ordered")
+    (spark.createDataFrame(rows, "doc_id long, text string, at int").repartitionByRange(5, "at")
+     .sortWithinPartitions("at").drop("at").write.parquet(path))
+    pieces = packing.pack_documents(spark.read.parquet(path), tokenizer, 256, 1).collect()
+    last = max(p["sequence_id"] for p in pieces)
+    assert {p["sequence_id"] for p in pieces} == set(range(last + 1))
+    tokens, before = {p["doc_id"]: p["doc_tokens"] for p in pieces}, [0]
+    for doc_id, _, _ in rows:
+        before.append(before[-1] + tokens[doc_id])
+    off = sorted(abs(p["sequence_id"] / last - before[p["doc_id"] - 10] / before[-1]) for p in pieces if p["doc_id"] != 7)
+    assert sum(off) / len(off) < 0.04 and off[len(off) * 19 // 20] < 0.15
+    uses = sorted(p["sequence_id"] / last for p in pieces if p["doc_id"] == 7 and p["start"] == 0)
+    assert uses == pytest.approx([0.01, 0.5, 0.99], abs=0.1)
+
+
 def test_plans_hold_exactly_the_demand():
     demand = {3: 1000, 7: 401, 10: 77, 16: 5}
     patterns = packing.cutting_stock(demand, 16)

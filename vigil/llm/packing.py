@@ -6,6 +6,10 @@ lengths that share a sequence); new patterns are priced by a knapsack dynamic
 program until none improves the plan. The rounded plan is a small table. Spark
 ranks the pieces of each length and reads off each piece's sequence, so neither
 documents nor pieces ever pass through the driver.
+
+Sequences keep the order of the documents' table, which may be a curriculum: every
+pattern is used evenly from first to last, pieces are ranked by their place in the
+table, and sequences are numbered by the earliest piece that they hold.
 """
 
 from __future__ import annotations
@@ -22,8 +26,10 @@ from vigil.llm.staging import stored
 
 #: Piece lengths are planned in steps of this many tokens, rounded up.
 GRAIN = 8
-#: Buckets that share the ranking of one length, which may hold a third of all pieces.
+#: Stretches of the table that share the ranking of one length, which may hold a third of all pieces.
 RANK_BUCKETS = 1024
+#: Each pattern is spread over this many stretches of the training.
+STRETCHES = 64
 #: Documents are cut finer until a plan leaves at most this share of padding.
 PADDING_GOAL = 0.01
 
@@ -32,9 +38,11 @@ Pattern = tuple[dict[int, int], int]  # pieces of each size in a sequence; seque
 
 def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int,
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, n_tokens, ids`` of every row: its text's token ids and then ``end_id``.
+    """``id, n_tokens, ids, part, line`` of every row: its text's token ids and then ``end_id``.
 
-    ``ids`` is binary, little-endian unsigned 32-bit. A null text counts as empty.
+    ``ids`` is binary, little-endian unsigned 32-bit. A null text counts as empty. ``part`` and
+    ``line`` sort the rows as ``docs`` has them: by file name and place in the file, or by
+    partition where rows do not come straight from files. A join of files must be stored first.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,32 +52,39 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int,
                 part = batch.slice(start, 256)
                 ids = [np.array([*i, end_id], "<u4") for i in encoder([t or "" for t in part["text"].to_pylist()])]
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array([len(i) for i in ids], pa.int64()), pa.array([i.tobytes() for i in ids])],
-                    ["id", "n_tokens", "ids"])
+                    [part["id"], pa.array([len(i) for i in ids], pa.int64()), pa.array([i.tobytes() for i in ids]),
+                     part["part"], part["line"]],
+                    ["id", "n_tokens", "ids", "part", "line"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(encode, f"id {kind}, n_tokens long, ids binary"))
+    # Longer names follow shorter ones, so that part-100000 comes after part-99999.
+    file, line = F.input_file_name(), F.monotonically_increasing_id()
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), file.alias("file"),
+                        F.input_file_block_start().alias("block"), line.alias("line"))
+            .select("id", "text", F.struct(F.length("file").alias("digits"), "file", "block",
+                                           F.shiftright("line", 33).alias("task")).alias("part"), "line"))
+    kinds = {c: rows.schema[c].dataType.simpleString() for c in ("id", "part")}
+    return rows.mapInArrow(encode, f"id {kinds['id']}, n_tokens long, ids binary, part {kinds['part']}, line long")
 
 
 def pack(tokens: DataFrame, capacity: int, carried: Callable[[Column], Column] = lambda ids: ids) -> DataFrame:
     """One row per piece: ``id, start, length, doc_tokens, carried, sequence_id, offset``.
 
-    ``tokens`` holds ``id, n_tokens, ids`` as ``tokenised`` gives them; it is read
-    several times and should be a stored table. ``start`` is the piece's place in its
-    document, ``offset`` its place in the sequence. ``carried`` makes the column that
-    travels with each piece from the piece's ids: the ids themselves by default.
+    ``tokens`` holds the columns that ``tokenised`` gives; it is read several times and
+    should be a stored table. ``start`` is the piece's place in its document, ``offset``
+    its place in the sequence. ``carried`` makes the column that travels with each piece
+    from the piece's ids: the ids themselves by default.
 
     Documents longer than a sequence are cut; shorter ones only where that is needed
-    to avoid padding. Repeated rows and null ids are packed like others. An empty
-    table gives no rows.
+    to avoid padding. ``sequence_id`` rises from 0 with the place of the documents in
+    their table. Repeated rows and null ids are packed like others. An empty table
+    gives no rows.
     """
     spark = tokens.sparkSession
     left = F.col("n_tokens") % capacity
     rests = {r["rest"]: r["n"] for r in tokens.where(left > 0).groupBy(left.alias("rest"))
              .agg(F.count("*").alias("n")).collect()}  # at most one row per length below the capacity
-    full = tokens.agg(F.sum(F.floor(F.col("n_tokens") / capacity))).first()[0] or 0
-    longest, patterns = plan(rests, full, capacity)
+    full, n_docs = tokens.agg(F.sum(F.floor(F.col("n_tokens") / capacity)), F.count("*")).first()
+    longest, patterns = plan(rests, full or 0, capacity)
 
     # A document's pieces: whole sequences, then its rest in steps of `longest`.
     whole = F.col("n_tokens") - left
@@ -77,27 +92,46 @@ def pack(tokens: DataFrame, capacity: int, carried: Callable[[Column], Column] =
         F.when(whole > 0, F.sequence(F.lit(0), whole - capacity, F.lit(capacity))).otherwise(F.array().cast("array<bigint>")),
         F.when(left > 0, F.sequence(whole, F.col("n_tokens") - 1, F.lit(longest))).otherwise(F.array().cast("array<bigint>")))
     limit = F.when(F.col("start") < whole, capacity).otherwise(longest)
-    piece = F.substring(F.col("ids"), (F.col("start") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))
-    pieces = (tokens.select("*", F.explode(starts).alias("start"))
-              .withColumn("length", F.least(limit.cast("long"), F.col("n_tokens") - F.col("start")))
-              .select("id", "start", "length", F.col("n_tokens").alias("doc_tokens"), carried(piece).alias("carried"),
-                      F.ceil(F.col("length") / GRAIN).cast("int").alias("size"),
-                      F.pmod(F.xxhash64("id", "start"), F.lit(RANK_BUCKETS)).cast("int").alias("bucket")))
-
-    before = Window.partitionBy("size").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (pieces.groupBy("size", "bucket").agg(F.count("*").alias("n"))
-               .select("size", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ranked_before")))
-    within = Window.partitionBy("size", "bucket").orderBy("id", "start", "doc_tokens", F.hash("carried"))
-    ranked = (pieces.withColumn("n", F.row_number().over(within)).join(offsets, ["size", "bucket"])
-              .withColumn("rank", F.col("ranked_before") + F.col("n") - 1))
+    pieces = (_with_place(tokens).select("*", F.explode(starts).alias("start"))
+              .withColumn("length", F.least(limit.cast("long"), F.col("n_tokens") - F.col("start"))))
 
+    # Pieces find their sequences without their ids, which are shuffled once, at the end.
+    bucket = lambda place: F.floor(place * F.lit(RANK_BUCKETS) / F.lit(max(n_docs, 1))).cast("int").alias("bucket")
+    ranked = _ranked(pieces.select("place", "start", "length", F.ceil(F.col("length") / GRAIN).cast("int").alias("size"),
+                                   bucket(F.col("place"))), ["size"], ["place", "start"])
     rows = spark.createDataFrame(_ranges(patterns), "size int, low long, high long, first long, copies int")
-    places = (ranked.join(F.broadcast(rows), "size").where("rank >= low AND rank < high")
-              .withColumn("sequence_id", F.expr("first + (rank - low) DIV copies")))
-    earlier = (Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    return places.select("id", "start", "length", "doc_tokens", "carried", "sequence_id",
-                         F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
+    planned = stored(ranked.join(F.broadcast(rows), "size").where("rank >= low AND rank < high")
+                     .select("place", "start", "length", F.expr("first + (rank - low) DIV copies").alias("planned")),
+                     "packing-places")
+    earliest = planned.groupBy("planned").agg(F.min(F.struct("place", "start")).alias("earliest"))
+    numbers = (_ranked(earliest.select("*", bucket(F.col("earliest.place"))), [], ["earliest"])
+               .select("planned", F.col("rank").alias("sequence_id")))
+    earlier = Window.partitionBy("planned").orderBy("place", "start").rowsBetween(Window.unboundedPreceding, -1)
+    places = (planned.join(numbers, "planned")
+              .select("place", "start", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset")))
+
+    piece = F.substring(F.col("ids"), (F.col("start") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))
+    return (pieces.select("place", "id", "start", "length", F.col("n_tokens").alias("doc_tokens"), carried(piece).alias("carried"))
+            .join(places, ["place", "start"])
+            .select("id", "start", "length", "doc_tokens", "carried", "sequence_id", "offset"))
+
+
+def _with_place(tokens: DataFrame) -> DataFrame:
+    """``tokens`` with ``place``, the row's number in the tokenised table: from 0, without gaps."""
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (tokens.groupBy("part").agg(F.count("*").alias("n"), F.min("line").alias("first"))
+             .select("part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift")))
+    return tokens.join(F.broadcast(parts), "part").withColumn("place", F.col("line") + F.col("shift"))
+
+
+def _ranked(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """``rows`` with ``rank``, from 0 in each group by ``order``; ``bucket`` must rise with it."""
+    before = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(*group, "bucket").agg(F.count("*").alias("n"))
+               .select(*group, "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ranked_before")))
+    within = Window.partitionBy(*group, "bucket").orderBy(*order)
+    return (rows.withColumn("n", F.row_number().over(within)).join(offsets, [*group, "bucket"])
+            .withColumn("rank", F.col("ranked_before") + F.col("n") - 1))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
@@ -219,13 +253,16 @@ def _fill(rest: dict[int, int], capacity: int) -> list[Pattern]:
 
 
 def _ranges(patterns: list[Pattern]) -> list[tuple[int, int, int, int, int]]:
-    """For each size, which ranks go to which run of sequences."""
+    """For each size, which ranks go to which run of sequences; each pattern is spread over all stretches."""
     taken: dict[int, int] = {}
     rows, first = [], 0
-    for content, times in patterns:
-        for size, copies in content.items():
-            low = taken.get(size, 0)
-            taken[size] = low + copies * times
-            rows.append((size, low, taken[size], first, copies))
-        first += times
+    for stretch in range(STRETCHES):
+        for k, (content, total) in enumerate(patterns):
+            shift = k * 29 % STRETCHES  # rare patterns fall into different stretches
+            times = (total * (stretch + 1) + shift) // STRETCHES - (total * stretch + shift) // STRETCHES
+            for size, copies in content.items() if times else ():
+                low = taken.get(size, 0)
+                taken[size] = low + copies * times
+                rows.append((size, low, taken[size], first, copies))
+            first += times
     return rows
