@@ -3,6 +3,7 @@
 import math
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,11 +78,23 @@ def test_mixture_meets_its_targets(spark):
     for source in {r["doc"]["source"] for r in found}:
         own = [r for r in found if r["doc"]["source"] == source]
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 1
-    used = sum(len(words.split()) for (words,) in mixture.in_training_order(mixed).select("text").collect())
-    assert used == sum(r["taken"] for r in found)
+    # Every use is the whole text, so each source meets its target to within one document.
+    uses = mixture.in_training_order(mixed).collect()
+    assert Counter(uses) == Counter(r["doc"] for r in found for _ in r["positions"])
+    for source in {r["source"] for r in uses}:
+        target = next(r["target"] for r in found if r["doc"]["source"] == source)
+        assert -1 <= sum(len(r["text"].split()) for r in uses if r["source"] == source) - target < 7
     assert mixture.mix(docs.limit(0), word_count(F.col("text")), (5,), ((1, 1),)).count() == 0
 
 
+def test_a_long_document_is_never_cut(spark):
+    long = "one  two\n\nthree\tfour " * 50
+    docs = spark.createDataFrame([(1, long, "a"), (2, "w " * 10, "b")], "doc_id long, text string, source string")
+    mixed = mixture.mix(docs, word_count(F.col("text")), (1, 9), ((1, 1), (1, 1)))
+    assert {r["doc"]["doc_id"]: r["taken"] for r in mixed.collect()}[1] < 200
+    assert [r["text"] for r in mixture.in_training_order(mixed).collect() if r["doc_id"] == 1] == [long]
+
+
 def test_source_targets_share_out_what_is_over(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 500), ("c", 0)], "source string, source_size long")
     found = {r["source"]: r["target"] for r in mixture.source_targets(sizes, (5, 2, 1), 3).collect()}

@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.words import word_list
-
 #: Buckets of a source's stream, so that no task orders or sums a whole source.
 STREAM_BUCKETS = 1024
 
@@ -108,14 +106,11 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float], schedules: Sequ
                     .alias("positions")))
 
 
-def in_training_order(mixed: DataFrame, text_col: str = "text") -> DataFrame:
+def in_training_order(mixed: DataFrame) -> DataFrame:
     """The documents as training meets them: one row per use, range-sorted by position.
 
-    The part of a document that ends its source's share keeps the first words, joined by spaces.
+    Texts stay whole, also the one that ends its source's share: a source may exceed its
+    target by less than that document.
     """
-    uses = mixed.select("*", F.posexplode("positions").alias("use", "position"))
-    words = F.least(F.col("size"), F.col("taken") - F.col("use") * F.col("size"))
-    text = F.col("doc")[text_col]
-    cut = F.array_join(F.slice(word_list(text), F.lit(1), words.cast("int")), " ")
-    doc = F.col("doc").withField(text_col, F.when(words == F.col("size"), text).otherwise(cut))
-    return uses.select(doc.alias("doc"), "position").orderBy("position").select("doc.*")
+    uses = mixed.select("doc", F.explode("positions").alias("position"))
+    return uses.orderBy("position").select("doc.*")
