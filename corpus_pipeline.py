@@ -11,28 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import exact_copies, jobs, mixture, near_copies, packing, quality_model
-from vigil.llm.staging import stored
+from vigil.llm.staging import location, stored
 from vigil.llm.words import word_count
 from vigil.workspace import run_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scores = quality_model.score_quality(docs, jobs.table(spark, tables_dir, "labels"), F.lit(False))
-    good = scores.where(F.col("score") >= jobs.GOOD_SCORE).select("doc_id").distinct()
-    return docs.join(good, docs["doc_id"].eqNullSafe(good["doc_id"]), "left_semi")
+    scores = quality_model.score_quality(docs, jobs.table(spark, tables_dir, "labels"), F.lit(False),
+                                         carried=F.struct(*location()))
+    return _rows_at(docs, scores.where(F.col("score") >= jobs.GOOD_SCORE).select("carried.*"))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
     found = exact_copies.find_copies(docs, run_dir(spark, "exact-copies"))
-    return _rows_of(docs, found.where("kept").select("doc_id"))
+    return _rows_at(docs, found.where("kept"))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the least id of each class of near-copies."""
-    found = near_copies.near_copies(docs)
-    return _rows_of(docs, found.where("doc_id <=> class_id").select("doc_id"))
+    return _rows_at(docs, near_copies.near_copies(docs).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -64,6 +63,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs
 
 
-def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one of ``ids``; a null id matches a null id."""
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+def _rows_at(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` at the locations in ``chosen``: ids may be null or repeated."""
+    rows = docs.select(F.struct("*").alias("doc"), *location())
+    return rows.join(chosen.select("file", "row"), ["file", "row"], "left_semi").select("doc.*")

@@ -25,9 +25,10 @@ STATE_SETTINGS = {
 
 def find_copies(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col: str = "text",
                 digest: Callable[[Column], Column] = lambda text: F.sha2(text, 256)) -> DataFrame:
-    """``id, keep_id, group_size, kept, digest`` for every row of ``docs``.
+    """``id, keep_id, group_size, kept, digest, file, row`` for every row of ``docs``.
 
     ``docs`` must be read from files, since locations are file paths and row numbers.
+    ``file, row`` is the ``location``, which tells rows with equal or null ids apart.
     Of rows with equal text, the one with the largest id stays; a null id counts as the
     smallest, and of rows with equal ids only the last in location order stays. A null
     text is an empty one. ``work_dir`` takes the arrival records, the stream's checkpoint
@@ -56,7 +57,8 @@ def find_copies(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col
     if not clashes.isEmpty():
         found = _apart(found, clashes)
     return found.select(F.col("place.id").alias(id_col), F.col("keeper.id").alias("keep_id"),
-                        F.col("n").alias("group_size"), (F.col("place") == F.col("keeper")).alias("kept"), "digest")
+                        F.col("n").alias("group_size"), (F.col("place") == F.col("keeper")).alias("kept"), "digest",
+                        F.xxhash64("place.file").alias("file"), "place.row")
 
 
 def _keep_state(arrivals: DataFrame, work_dir: str) -> None:

@@ -82,7 +82,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     found = exact_copies.find_copies(table(spark, tables_dir, "documents"), run_dir(spark, "exact-copies"))
-    return found.withColumnRenamed("digest", "text_sha256")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near-copies and how many documents it is close to."""
-    return near_copies.near_copies(table(spark, tables_dir, "documents"))
+    return near_copies.near_copies(table(spark, tables_dir, "documents")).select("doc_id", "class_id", "n_links")
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:

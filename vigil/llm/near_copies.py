@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.hashing import BASES, hashed_words, mixed, window_hashes
-from vigil.llm.staging import remove_passing, stored
+from vigil.llm.staging import location, remove_passing, stored
 from vigil.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -38,15 +38,15 @@ SLICE = 1 << 15
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, class_id, n_links`` for every row of ``docs``, which must be read from files.
+    """``id, class_id, n_links, kept, file, row`` for every row of ``docs``, which must be read from files.
 
     ``class_id`` is the least id of the texts linked directly or through others; ``n_links`` counts the
     other rows whose similarity is at least ``similarity``. A text of fewer than five words has one shingle,
     all its words; texts without words (and null ones) link to nothing. Repeated rows link to each other.
+    One row of each class is ``kept``: the one with the least id, and of equal ids the first by location.
+    ``file, row`` is the ``location``, which tells rows with equal or null ids apart.
     """
-    texts = docs.select(F.xxhash64("_metadata.file_path").alias("file"),
-                        F.coalesce("_metadata.row_index", F.lit(-1)).alias("row"),
-                        F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(*location(), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     signed = stored(texts.mapInArrow(_signatures, f"file long, row long, id {kind}, node binary, minhashes array<long>"),
                     "near-copy-signatures")
@@ -68,10 +68,13 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
 
     linked = signed.join(nodes.select("node", "copies"), "node", "left").join(classes, "node", "left").join(links, "node", "left")
     named = linked.withColumn("component", F.coalesce("component", "node"))
-    ids = named.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("class_id"))
-    return (named.join(ids, "component", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
-                    (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links")))
+    least = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "file", "row"))
+    keepers = named.where("component IS NOT NULL").groupBy("component").agg(least.alias("keeper"))
+    kept = (F.col("file") == F.col("keeper.file")) & (F.col("row") == F.col("keeper.row"))
+    return (named.join(keepers, "component", "left")
+            .select(F.col("id").alias(id_col), F.coalesce("keeper.id", "id").alias("class_id"),
+                    (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
+                    F.coalesce(kept, F.lit(True)).alias("kept"), "file", "row"))
 
 
 def _shingles(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:

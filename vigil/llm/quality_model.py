@@ -52,17 +52,17 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, good_share: float) -> np.ndarr
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", carried: Column | None = None) -> DataFrame:
     """``id, held_out, score`` for every row of ``docs``; the score rises with the chance of being good.
 
     ``labels`` holds ``id, quality``: 1 is good. Rows where ``held_out`` (over the column ``id``) is true
     never train the model. Samples are chosen by a hash of the id, about ``SAMPLE_ROWS`` of a kind.
     A null text is scored as an empty one; null ids are scored and never train. Without labelled good
-    rows every score is 0.5.
+    rows every score is 0.5. ``carried`` is a column over ``docs`` that comes back with each row.
     """
-    measured = stored(text_measures(docs.withColumn("_none", F.lit(None).cast("string")), id_col, text_col, "_none"),
-                      "quality-measures")
-    rows = measured.select("id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.array(*features()).alias("x"))
+    extra = F.lit(None).cast("string") if carried is None else carried
+    measured = stored(text_measures(docs.withColumn("_carried", extra), id_col, text_col, "_carried"), "quality-measures")
+    rows = measured.select("id", F.col("stratum").alias("carried"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.array(*features()).alias("x"))
     train = rows.where("NOT held_out AND id IS NOT NULL")
     known = labels.where("quality IS NOT NULL").select(F.col(id_col).alias("id"), "quality").dropDuplicates(["id"])
     reviewed = train.join(known, "id")
@@ -71,7 +71,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, id_col:
     if good_share:
         weights = fit(_sample(reviewed.where("quality = 1")), _sample(train), float(good_share))
     total = sum((F.col("x")[k] * float(w) for k, w in enumerate(weights[:-1])), F.lit(float(weights[-1])))
-    return rows.select(F.col("id").alias(id_col), "held_out", (1 / (1 + F.exp(-total))).alias("score"))
+    return rows.select(F.col("id").alias(id_col), "held_out", (1 / (1 + F.exp(-total))).alias("score"),
+                       *([] if carried is None else ["carried"]))
 
 
 def _sample(rows: DataFrame) -> np.ndarray:

@@ -31,6 +31,11 @@ def remove_passing(spark: SparkSession, passing: list[str]) -> None:
     passing.clear()
 
 
+def location() -> tuple[Column, Column]:
+    """``file, row`` of a table read from files: which row it is, whatever its id. ``file`` is a hash of the path."""
+    return F.xxhash64("_metadata.file_path").alias("file"), F.coalesce("_metadata.row_index", F.lit(-1)).alias("row")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once a row, even where ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), body)[0]
