@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_copies, near_copies, repeats, token_counts
+from vigil.llm import exact_copies, jobs, near_copies, repeats, token_counts
 
 SCHEMA = "doc_id long, text string, size string, file string"
 
@@ -107,6 +107,23 @@ def test_token_counts_agree_with_the_tokenizer_library(spark, scratch, texts):
     assert spark.read.parquet(os.path.join(cache, version)).count() == len({t or "" for t in texts})
 
 
+def test_later_runs_find_the_stored_counts(spark, scratch, monkeypatch):
+    docs = stored_docs(spark, scratch, [f"{scratch} one", f"{scratch} two three"])
+    monkeypatch.setattr(jobs, "table", lambda *_: docs)
+    encoded, count = [], token_counts.count_tokens
+
+    def counted(docs, tokenizer, cache):
+        rows = lambda: sum(spark.read.parquet(e.path).count() for e in os.scandir(cache)) if os.path.isdir(cache) else 0
+        before = rows()
+        found = count(docs, tokenizer, cache)
+        encoded.append(rows() - before)
+        return found
+
+    monkeypatch.setattr(token_counts, "count_tokens", counted)
+    first, second = (sorted(jobs.document_token_counts(spark, scratch).collect()) for _ in range(2))
+    assert first == second and len(first) == 2 and encoded == [2, 0]
+
+
 def test_digest_is_of_the_text(spark, scratch):
     found = exact_copies.find_copies(stored_docs(spark, scratch, ["x"]), os.path.join(scratch, "work")).first()
     assert found["digest"] == hashlib.sha256(b"x").hexdigest()

@@ -7,13 +7,14 @@ on the driver and on every worker.
 from __future__ import annotations
 
 import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import chat, exact_copies, mixture, near_copies, packing, quality_model, repeats, risk_rules, token_counts, warc
 from vigil.llm.words import word_count
-from vigil.workspace import run_dir
+from vigil.workspace import run_dir, shared_root
 
 #: Sources in order take these shares in turn; heavy ones lead early in training, light ones late.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -50,9 +51,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Size of every document in bytes and tokens, and whether it is longer than 1,024 tokens."""
+    """Size of every document in bytes and tokens, and whether it is longer than 1,024 tokens.
+
+    All runs share one cache, so a text that an earlier run has counted is not encoded again.
+    """
     counts = token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer_file(),
-                                       run_dir(spark, "token-count-cache"))
+                                       posixpath.join(shared_root(spark), "token-count-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > LONG_TEXT_TOKENS)
 
 
