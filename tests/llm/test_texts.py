@@ -95,7 +95,8 @@ def test_token_counts_agree_with_the_tokenizer_library(spark, scratch, texts):
     import tokenizers
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [*texts, "a <|endoftext|> b", "don't  stop  now 123", "日本語 текст"]
+    texts = [*texts, "a <|endoftext|> b", "don't  stop  now 123", "日本語 текст",
+             "a" + " " * 1_200_000 + "b", "\n" * 1_200_000]
     library = tokenizers.Tokenizer.from_file(path)
     expected = {k: (len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids))
                 for k, t in enumerate(texts)}

@@ -39,6 +39,19 @@ def test_packing_round_trip(spark, scratch, tokenizer):
     assert packing.pack_documents(docs.where("doc_id < 0"), tokenizer, 256, 1).count() == 0
 
 
+def test_long_runs_of_blanks_are_packed_and_formatted(spark, tokenizer):
+    blanks = " " * 1_200_000 + "b"
+    docs = spark.createDataFrame([(1, blanks), (2, "\n" * 1_200_000)], "doc_id long, text string")
+    encode = packing.load_encoder(tokenizer)
+    pieces = packing.pack_documents(docs, tokenizer, 2048, 1).groupBy("doc_id").agg(F.sum("length")).collect()
+    assert dict(map(tuple, pieces)) == {1: len(encode([blanks])[0]) + 1, 2: len(encode(["\n" * 1_200_000])[0]) + 1}
+    # A made-up chat.
+    turns = spark.createDataFrame([(1, 0, "user", blanks), (1, 1, "assistant", blanks)],
+                                  "conv_id long, turn int, role string, text string")
+    back = chat.read_back(chat.format_windows(turns, tokenizer, 1024, 2)).first()
+    assert back["n_turns"] == 2 and back["loss_chars"] == len(blanks)
+
+
 def test_packing_keeps_the_order_of_the_table(spark, scratch, tokenizer):
     rng = random.Random(5)
     texts = ["ba " * rng.randint(1, 600) for _ in range(3000)]

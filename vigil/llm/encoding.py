@@ -3,13 +3,15 @@
 A byte-level BPE file of the ``tokenizers`` library is run by ``tiktoken``
 where both are bound to agree (no normalizer, the standard split pattern,
 merges in id order); that is about nine times faster. Any other ``.json``
-file is run by ``tokenizers`` itself. Special strings inside a text are
-treated as each library does by default.
+file is run by ``tokenizers`` itself, and so is a text that ``tiktoken``
+gives up on: one with a million blanks in a row. Special strings inside a
+text are treated as each library does by default.
 """
 
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import json
 from collections.abc import Callable
@@ -40,7 +42,11 @@ def load_encoder(path: str) -> Encoder:
         spec = json.load(file)
     ranks = _ranks_in_id_order(spec)
     if ranks is not None:
-        return _byte_level(ranks, {t["content"]: t["id"] for t in spec["added_tokens"]})
+        return _with_reserve(_byte_level(ranks, {t["content"]: t["id"] for t in spec["added_tokens"]}), path)
+    return _from_library(path)
+
+
+def _from_library(path: str) -> Encoder:
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_file(path)
@@ -49,6 +55,21 @@ def load_encoder(path: str) -> Encoder:
     return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _with_reserve(fast: Encoder, path: str) -> Encoder:
+    """``fast``, but a text it cannot split goes to the library of the file, loaded when first needed."""
+    library = functools.cache(lambda: _from_library(path))
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        try:
+            return fast(texts)
+        except ValueError:
+            if len(texts) > 1:
+                return [encode([text])[0] for text in texts]
+            return library()(texts)
+
+    return encode
+
+
 def _byte_level(ranks: dict[bytes, int], special: dict[str, int]) -> Encoder:
     import tiktoken
 
