@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import chat, exact_copies, mixture, near_copies, packing, quality_model, repeats, risk_rules, token_counts, warc
+from vigil.llm import chat, exact_copies, mixture, near_copies, packing, quality_model, repeats, risk_rules, token_counts, url_rules, warc, whitening
 from vigil.llm.words import word_count
 from vigil.workspace import run_dir, shared_root
 
@@ -31,6 +31,11 @@ CHAT_TOKENS = 1024
 CHAT_HISTORY = 2
 #: Pages with shorter payloads are always stored in full.
 SHORTEST_REVISIT = 100
+#: Principal components that embeddings are whitened by.
+COMPONENTS = 8
+#: Which hosts (with their subdomains) and paths may be used.
+URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block"))
 CAPTURED_AT = "2026-01-01T00:00:00Z"
 
 
@@ -114,3 +119,18 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """Conversations formatted for training, and digests of what reading the result gives back."""
     windows = chat.format_windows(conversations, tokenizer_file(), CHAT_TOKENS, CHAT_HISTORY)
     return chat.read_back(windows).withColumnRenamed("conversation", "conv_id")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight directions in which the embeddings vary most, each scaled to variance 1.
+
+    ``deviation`` is null where it does not fit a long.
+    """
+    return (whitening.whiten(table(spark, tables_dir, "embeddings"), COMPONENTS)
+            .withColumn("deviation", F.col("deviation").try_cast("long")))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host and path, the longest rule that fits them, and whether the page may be used."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(table(spark, tables_dir, "pages"), rules)
