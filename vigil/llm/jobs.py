@@ -12,7 +12,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import chat, exact_copies, mixture, near_copies, packing, quality_model, repeats, risk_rules, token_counts, url_rules, warc, whitening
+from vigil.llm import (chat, exact_copies, mixture, near_copies, packing, phrases, quality_model, repeats, risk_rules,
+                       token_counts, url_rules, warc, whitening)
 from vigil.llm.words import word_count
 from vigil.workspace import run_dir, shared_root
 
@@ -134,3 +135,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's host and path, the longest rule that fits them, and whether the page may be used."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(table(spark, tables_dir, "pages"), rules)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words come together far more often than by chance."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
