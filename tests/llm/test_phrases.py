@@ -36,8 +36,11 @@ def plain(rows, longest, least, percent, first):
     return out
 
 
-@pytest.mark.parametrize("group_bytes, percent, first", [(8 << 20, 100, 2000), (50, 60, 15)])
-def test_collocations_agree_with_a_plain_count(spark, monkeypatch, group_bytes, percent, first):
+@pytest.mark.parametrize("group_bytes, marks, percent, first", [(8 << 20, 1 << 26, 100, 2000), (50, 64, 60, 15)])
+def test_collocations_agree_with_a_plain_count(spark, monkeypatch, group_bytes, marks, percent, first):
+    if marks == 64:  # a crowded table of marks, and no broadcasts
+        monkeypatch.setattr(phrases, "MARKS", marks)
+        monkeypatch.setattr(phrases, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(phrases, "GROUP_BYTES", group_bytes)
     rng = random.Random(3)
     vocabulary = ["a", "b", "É", "é", "Ab", "ab", "x\x1fy", "\x85", "de", "of the same", "of the same kind", "日本"]

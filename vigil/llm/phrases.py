@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +26,10 @@ from vigil.llm.staging import remove_passing, stored
 
 #: Texts are cut into words in groups of about this many bytes, which bounds memory.
 GROUP_BYTES = 8 << 20
+#: Tasks know the frequent words and pairs by their marks in a table of this many bits (8 MB), whatever their number.
+MARKS = 1 << 26
+#: A table of frequent phrases goes to every task if it has at most this many rows (about 50 MB).
+BROADCAST_ROWS = 1_000_000
 #: Part of the ranking happens in this many groups, so that no task sorts a whole language.
 RANK_GROUPS = 64
 #: Ends of a piece and tabs become a break and a blank; A to Z become lower case. Byte 255 occurs in no text.
@@ -49,14 +53,16 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, absorbed_p
     """
     passing: list[str] = []
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text <> ''")
-    words = stored(texts.mapInArrow(_counted_words, "lang string, word string, n long")
+    words = stored(texts.mapInArrow(_counted_words(GROUP_BYTES), "lang string, word string, n long")
                    .groupBy("lang", "word").agg(F.sum("n").alias("n")), "phrase-words", passing)
     seed = _seed_without_clashes(words, least)
     frequent = [stored(words.where(F.col("n") >= least)
                        .select(_word_id(seed).alias("id"), "lang", F.col("word").alias("phrase"),
                                F.col("word").alias("last"), F.col("n").alias("a")), "phrases-1", passing)]
     # The words as they stand in the texts are the first list; their pairs come straight from there.
-    pairs = texts.mapInArrow(_neighbours(seed), "place long, left long, right long")
+    known_words = _marked(frequent[0], F.col("id"))
+    neighbours = lambda known_pairs: texts.mapInArrow(_neighbours(seed, GROUP_BYTES, known_words, known_pairs), "place long, left long, right long")
+    pairs = neighbours(None)
     for length in range(2, longest + 1):
         heads = frequent[-1].select(F.col("id").alias("left"), "lang", F.col("phrase").alias("head"))
         tails = frequent[-1].select(F.col("id").alias("right"), "last")
@@ -67,7 +73,11 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, absorbed_p
                          f"phrases-{length}", passing)
         frequent.append(phrases)
         if length < longest:
-            places = stored(pairs.join(phrases.select("left", "right", "id"), ["left", "right"]).select("place", "id")
+            if length == 2:
+                pairs = neighbours(_marked(phrases, _pair_mark(F.col("left"), F.col("right"), F.shiftrightunsigned)))
+            groups = phrases.select("left", "right", "id")
+            groups = F.broadcast(groups) if groups.count() <= BROADCAST_ROWS else groups
+            places = stored(pairs.join(groups, ["left", "right"]).select("place", "id")
                             .sortWithinPartitions("place"), f"phrase-places-{length}", passing)
             following = places.select((F.col("place") - 1).alias("place"), F.col("id").alias("right"))
             pairs = stored(places.withColumnRenamed("id", "left").join(following.hint("merge"), "place"),
@@ -79,7 +89,7 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, absorbed_p
     return ranked
 
 
-def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+def _word_lists(batches: Iterator[pa.RecordBatch], group_bytes: int) -> Iterator[tuple[str, list[bytes]]]:
     """The words of a batch, a language after the other, in lists that go on from each other; pieces start with a ``BREAK``."""
     for batch in batches:
         texts = defaultdict(list)
@@ -89,34 +99,64 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[b
             joined = b"\n".join([b"", *some]).translate(PLAIN).replace(BREAK, b" " + BREAK + b" ")
             start = 0
             while start < len(joined):
-                end = joined.find(b" ", start + GROUP_BYTES)
+                end = joined.find(b" ", start + group_bytes)
                 end = len(joined) if end < 0 else end
                 yield lang, joined[start:end].split()
                 start = end
 
 
-def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, words in _word_lists(batches):
-        found = pa.array(words, pa.binary()).value_counts()
-        found = found.filter(pc.not_equal(found.field("values"), BREAK))
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), found.field("values").cast(pa.string()),
-                                          found.field("counts")], ["lang", "word", "n"])
+def _counted_words(group_bytes: int):
+    """How often each word occurs in each group of texts."""
 
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _word_lists(batches, group_bytes):
+            found = pa.array(words, pa.binary()).value_counts()
+            found = found.filter(pc.not_equal(found.field("values"), BREAK))
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), found.field("values").cast(pa.string()),
+                                              found.field("counts")], ["lang", "word", "n"])
 
-def _neighbours(seed: int):
-    """Every word of a piece that has a next one: its place, its id and the id of the next. Places of neighbours differ by 1."""
+    return counts
+
+
+def _marked(table: DataFrame, number: Column) -> Broadcast:
+    """A bit table for the tasks in which every ``number`` has its bit set; others may share it."""
+    mark = number.bitwiseAND(MARKS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), mark.bitwiseAND(63).cast("int"))
+    rows = table.groupBy(F.shiftright(mark, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(MARKS >> 6, np.uint64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return table.sparkSession.sparkContext.broadcast(bits)
+
+
+def _is_marked(bits: np.ndarray, number: np.ndarray) -> np.ndarray:
+    mark = number & np.uint64(64 * len(bits) - 1)
+    return (bits[mark >> np.uint64(6)] >> (mark & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _pair_mark(left, right, shifted):
+    """A number for two word ids, from columns or arrays alike."""
+    return left.bitwiseXOR(shifted(right, 9)) if isinstance(left, Column) else left ^ shifted(right, np.uint64(9))
+
+
+def _neighbours(seed: int, group_bytes: int, known_words: Broadcast, known_pairs: Broadcast | None):
+    """Pairs of neighbours in a piece: the first word's place and id, and the next one's id. Places of neighbours differ by 1.
+
+    Pairs that the tables of marks show to be rare are left out.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, last, last_is_word = TaskContext.get().partitionId() << 40, np.zeros(1, np.uint64), np.zeros(1, bool)
-        for lang, words in _word_lists(batches):
+        for lang, words in _word_lists(batches, group_bytes):
             coded = pa.array(words, pa.binary()).dictionary_encode()
             different = coded.dictionary.to_pylist()
             prefix = f"{seed} {lang} ".encode()
             ids = np.array([xxhash.xxh64_intdigest(prefix + word, 42) for word in different], np.uint64)
             codes = coded.indices.to_numpy()
-            ids = np.concatenate([last, ids[codes]])
-            is_word = np.concatenate([last_is_word, np.array([word != BREAK for word in different], bool)[codes]])
+            frequent = _is_marked(known_words.value, ids) & np.array([word != BREAK for word in different], bool)
+            ids, is_word = np.concatenate([last, ids[codes]]), np.concatenate([last_is_word, frequent[codes]])
             at = np.flatnonzero(is_word[:-1] & is_word[1:])
+            if known_pairs is not None:
+                at = at[_is_marked(known_pairs.value, _pair_mark(ids[at], ids[at + 1], np.right_shift))]
             yield pa.RecordBatch.from_arrays([pa.array(at + place), pa.array(ids[at].view(np.int64)),
                                               pa.array(ids[at + 1].view(np.int64))], ["place", "left", "right"])
             place, last, last_is_word = place + len(codes), ids[-1:], is_word[-1:]
