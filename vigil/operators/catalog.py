@@ -6,30 +6,23 @@ and its parameters make sense, otherwise the rule yields nothing and the
 first failing check is reported.
 
 Running many rules over a large feed must not decode and scan the feed once
-per rule. ``catalog_windows`` evaluates every rule in a single pass: each
-event is tagged with the rules it matches (and its key under each), each
-tag is expanded to that rule's windows with plain arithmetic, and one
-shuffle groups all (rule, key, window) triples together.
+per rule. All rules are evaluated in a single pass: each event is joined with
+the rules it matches (see ``rule_index``) and counted once per rule, in its
+pane. The windows then add up the counts of their panes, however much they overlap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.jsontext import field, key_of, text_of
+from vigil.functions.alerttext import search_query
+from vigil.operators.rule_index import match_rules, pane_start, rule_rows, window_starts
 from vigil.operators.rules import FeedRule
 from vigil.operators.windows import WindowSpec
 
-# Rules evaluated per pass over the feed (an even number); larger catalogs take several passes.
-RULES_PER_PASS = 64
-
-# Gives an empty result its columns when a catalog has no runnable rule.
-NO_RULE = FeedRule(name="", filter_field="", filter_values=(), window=WindowSpec(1, 1), threshold=0)
-
 CATALOG_COLUMNS = ["rule_name", "version", "problem", "topic", "filter_field", "filter_values", "key_field",
                    "window_s", "slide_s", "threshold", "suppress", "gapped", "keyed"]
 
@@ -75,7 +68,7 @@ def compiled(r: Row) -> FeedRule:
         name=r["rule_name"], filter_field=r["filter_field"], filter_values=tuple(r["filter_values"]),
         window=WindowSpec(int(r["window_s"]), int(r["slide_s"] or r["window_s"])), threshold=int(r["threshold"]),
         key_field=r["key_field"], topic=r["topic"], short_desc=r["short_desc"], desc=r["description"],
-        suppress=bool(r["suppress"]),
+        suppress=bool(r["suppress"]), version=r["version"],
     )
 
 
@@ -91,67 +84,29 @@ def version_pairs(rules: DataFrame) -> list[tuple[Row, Row]]:
     return [(old, new) for old, new in zip(rows, rows[1:]) if old["rule_name"] == new["rule_name"]]
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    return ((a - F.pmod(a, b)) / b).cast("long")
+def with_panes(matched: DataFrame, rules: list[FeedRule]) -> DataFrame:
+    """Matched events with their rule's ``size_us, slide_us, threshold`` and ``pane``, see ``rule_index``."""
+    sizes = rule_rows(matched.sparkSession, rules).select("rule_id", "size_us", "slide_us", "threshold")
+    return matched.join(sizes, "rule_id").withColumn(
+        "pane", pane_start(F.unix_micros("event_time"), F.col("size_us"), F.col("slide_us")))
 
 
-def tag_rules(events: DataFrame, rules: list[FeedRule], payload: str = "payload") -> DataFrame:
-    """One row per (event, matching rule): adds ``rule_id`` and ``key``.
+def pane_windows(paned: DataFrame) -> DataFrame:
+    """Every non-empty window: ``rule_id, key, start_us, size_us, threshold, event_count, panes``.
 
-    Each distinct filter field is turned into text once and each key field
-    into its key once, however many rules share them. Keyed rules skip events
-    that lack the key field; unkeyed rules use a NULL key.
+    An event is counted once, in its pane. Only the panes' counts are repeated for the windows that hold them.
     """
-    filter_fields = sorted({r.filter_field for r in rules})
-    key_fields = sorted({r.key_field for r in rules if r.key_field})
-    texts = {f: text_of(field(payload, f)) for f in filter_fields}
-    keys = {f: key_of(field(payload, f)) for f in key_fields}
-    staged = events.select(
-        "*",
-        *[texts[f].alias(f"_text{i}") for i, f in enumerate(filter_fields)],
-        *[keys[f].alias(f"_key{i}") for i, f in enumerate(key_fields)],
-    )
-    tags = []
-    for rid, r in enumerate(rules):
-        text = F.col(f"_text{filter_fields.index(r.filter_field)}")
-        cond = F.coalesce(text.isin(*r.filter_values), F.lit(False)) if r.filter_values else F.lit(False)
-        if r.topic is not None:
-            cond = cond & (F.col("topic") == F.lit(r.topic))
-        key = F.col(f"_key{key_fields.index(r.key_field)}") if r.key_field else F.lit(None).cast("string")
-        if r.key_field:
-            cond = cond & key.isNotNull()
-        tags.append(F.when(cond, F.struct(F.lit(rid).alias("rule_id"), key.alias("key"))))
-    tagged = staged.select(
-        "*", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("_tag"))
-    helper = [f"_text{i}" for i in range(len(filter_fields))] + [f"_key{i}" for i in range(len(key_fields))]
-    return tagged.select("*", "_tag.rule_id", "_tag.key").drop("_tag", *helper)
-
-
-def expand_windows(tagged: DataFrame, rules: list[FeedRule], time_col: str = "event_time") -> DataFrame:
-    """One row per (tagged event, window of its rule): adds ``window_start`` and ``window_end``.
-
-    Window starts are the multiples of the slide ``s`` with ``s <= t < s + size``;
-    with gapped rules that is at most one window and often none.
-    """
-    sizes = F.array(*[F.lit(r.window.size_s * 1_000_000) for r in rules])
-    slides = F.array(*[F.lit(r.window.slide * 1_000_000) for r in rules])
-    size = F.element_at(sizes, F.col("rule_id") + 1)
-    slide = F.element_at(slides, F.col("rule_id") + 1)
-    t = F.unix_micros(F.col(time_col))
-    last_k = _floor_div(t, slide)
-    first_k = _floor_div(t - size, slide) + 1
-    ks = F.when(first_k <= last_k, F.sequence(first_k, last_k)).otherwise(F.array().cast("array<bigint>"))
-    expanded = tagged.select("*", size.alias("_size"), slide.alias("_slide"), F.explode(ks).alias("_k"))
-    start = F.col("_k") * F.col("_slide")
-    return expanded.select(
-        "*", F.timestamp_micros(start).alias("window_start"),
-        F.timestamp_micros(start + F.col("_size")).alias("window_end"),
-    ).drop("_size", "_slide", "_k")
-
-
-def _rule_attr(rules: list[FeedRule], values: list, cast: str) -> Column:
-    arr = F.array(*[F.lit(v).cast(cast) for v in values])
-    return F.element_at(arr, F.col("rule_id") + 1)
+    rule = ["rule_id", "size_us", "slide_us", "threshold"]
+    per_pane = paned.groupBy(*rule, "key", "pane").agg(F.count(F.lit(1)).alias("n"))
+    starts = F.explode(window_starts(F.col("pane"), F.col("size_us"), F.col("slide_us"))).alias("start_us")
+    return (per_pane.select(*rule, "key", "pane", "n", starts).groupBy("rule_id", "key", "start_us", "size_us", "threshold")
+            .agg(F.sum("n").alias("event_count"), F.collect_list("pane").alias("panes")))
+
+
+def fired_panes(paned: DataFrame) -> DataFrame:
+    """One row per pane of each window over its rule's threshold: ``rule_id, key, pane, start_us``."""
+    return (pane_windows(paned).where(F.col("event_count") > F.col("threshold"))
+            .select("rule_id", "key", F.explode("panes").alias("pane"), "start_us"))
 
 
 def window_counts(events: DataFrame, rules: list[FeedRule], carried: Sequence[str] = (),
@@ -159,26 +114,24 @@ def window_counts(events: DataFrame, rules: list[FeedRule], carried: Sequence[st
                   measures: dict[str, Column] | None = None) -> DataFrame:
     """Event count of every non-empty (rule, key, window): ``name, key, window_start, window_end, event_count``.
 
-    ``measures`` are further aggregates of each window. They may use the ``carried`` columns of ``events``
-    and what ``extend`` adds to the matched events.
+    ``measures`` are further aggregates of each window. They may use ``window_end``, the ``carried`` columns of
+    ``events`` and what ``extend`` adds to the matched events, so with them events are repeated for each window.
     """
-    measures = measures or {}
-
-    def one_pass(chunk: list[FeedRule]) -> DataFrame:
-        columns = dict.fromkeys(["topic", "payload", "event_time", *carried])
-        matched = tag_rules(events.select(*columns), chunk).select("rule_id", "key", "event_time", *carried)
-        counted = expand_windows(extend(matched), chunk).groupBy("rule_id", "key", "window_start", "window_end").agg(
-            F.count(F.lit(1)).alias("event_count"), *[m.alias(name) for name, m in measures.items()])
-        return counted.select(_rule_attr(chunk, [r.name for r in chunk], "string").alias("name"),
-                              "key", "window_start", "window_end", "event_count", *measures)
-    return _over_chunks(rules, one_pass)
+    paned = with_panes(extend(match_rules(events, rules, ["event_time", *carried])), rules)
+    if measures:
+        starts = F.explode(window_starts(F.col("pane"), F.col("size_us"), F.col("slide_us"))).alias("start_us")
+        windows = (paned.select("*", starts).withColumn("window_end", F.timestamp_micros(F.col("start_us") + F.col("size_us")))
+                   .groupBy("rule_id", "key", "start_us", "size_us")
+                   .agg(F.count(F.lit(1)).alias("event_count"), *[m.alias(name) for name, m in measures.items()]))
+    else:
+        windows = pane_windows(paned)
+    names = rule_rows(events.sparkSession, rules).select("rule_id", "name")
+    return windows.join(names, "rule_id").select("name", "key", *_bounds(), "event_count", *(measures or {}))
 
 
-def _over_chunks(rules: list[FeedRule], build) -> DataFrame:
-    if not rules:
-        return build([NO_RULE]).where(F.lit(False))
-    parts = [build(rules[i:i + RULES_PER_PASS]) for i in range(0, len(rules), RULES_PER_PASS)]
-    return reduce(DataFrame.unionByName, parts)
+def _bounds() -> list[Column]:
+    return [F.timestamp_micros("start_us").alias("window_start"),
+            F.timestamp_micros(F.col("start_us") + F.col("size_us")).alias("window_end")]
 
 
 def catalog_alerts(events: DataFrame, rules: list[FeedRule], uuid_col: str = "uuid",
@@ -190,28 +143,22 @@ def catalog_alerts(events: DataFrame, rules: list[FeedRule], uuid_col: str = "uu
     collected only for windows that fire. Both steps read the matched events:
     ``keep`` may store them, so that the feed is decoded once only.
     """
-    from vigil.functions.alerttext import search_query
-
-    def one_pass(chunk: list[FeedRule]) -> DataFrame:
-        matched = tag_rules(events.select("topic", "payload", "event_time", uuid_col), chunk)
-        expanded = expand_windows(keep(matched.select("rule_id", "key", "event_time", uuid_col)), chunk)
-        group = ["rule_id", "key", "window_start", "window_end"]
-        thresholds = _rule_attr(chunk, [r.threshold for r in chunk], "int")
-        fired = (expanded.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") > thresholds).select(*group))
-        evidence = expanded.join(fired, on=[expanded[c].eqNullSafe(fired[c]) for c in group], how="left_semi")
-        collected = evidence.groupBy(*group).agg(
-            F.count(F.lit(1)).alias("event_count"),
-            F.sort_array(F.collect_list(F.struct("event_time", F.col(uuid_col).alias("uuid")))).alias("_ev"),
-        )
-        return collected.select(
-            _rule_attr(chunk, [r.name for r in chunk], "string").alias("name"),
-            "key", "window_start", "window_end", "event_count",
-            F.transform("_ev", lambda e: e["uuid"]).alias("uuids"),
-            _rule_attr(chunk, [r.short_desc for r in chunk], "string").alias("shortDesc"),
-            _rule_attr(chunk, [r.desc for r in chunk], "string").alias("desc"),
-        ).withColumn("esQuery", search_query(F.col("uuids"), "null"))
-    return _over_chunks(rules, one_pass)
+    matched = keep(match_rules(events.withColumnRenamed(uuid_col, "uuid"), rules, ["event_time", "uuid"]))
+    paned = with_panes(matched, rules).select("rule_id", "size_us", "slide_us", "threshold", "key", "pane", "event_time", "uuid")
+    evidence = _joined(paned.select("rule_id", "key", "pane", "event_time", "uuid"), fired_panes(paned), ["rule_id", "key", "pane"])
+    collected = evidence.groupBy("rule_id", "key", "start_us").agg(
+        F.count(F.lit(1)).alias("event_count"), F.sort_array(F.collect_list(F.struct("event_time", "uuid"))).alias("_ev"))
+    return (collected.join(rule_rows(events.sparkSession, rules), "rule_id")
+            .select("name", "key", *_bounds(), "event_count", F.transform("_ev", lambda e: e["uuid"]).alias("uuids"),
+                    "shortDesc", "desc")
+            .withColumn("esQuery", search_query(F.col("uuids"), "null")))
+
+
+def _joined(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join in which NULL keys are equal; the keys appear once."""
+    right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    found = left.join(right, [left[k].eqNullSafe(right[f"_{k}"]) for k in keys], how)
+    return found.drop(*[f"_{k}" for k in keys])
 
 
 def version_changes(events: DataFrame, pairs: list[tuple[FeedRule, FeedRule]], row_id: Sequence[str],
@@ -221,20 +168,14 @@ def version_changes(events: DataFrame, pairs: list[tuple[FeedRule, FeedRule]], r
     A version flags an event that lies in at least one of its windows over the threshold. Rows with
     equal ``row_id`` are copies and are judged alike; each gives a row. ``keep`` may store the matched events.
     """
-    def one_pass(chunk: list[FeedRule]) -> DataFrame:
-        columns = dict.fromkeys(["topic", "payload", "event_time", "uuid", *row_id])
-        matched = keep(tag_rules(events.select(*columns), chunk).select("rule_id", "key", "event_time", "uuid", *row_id))
-        expanded = expand_windows(matched, chunk)
-        window = ["rule_id", "key", "window_start"]
-        fired = (expanded.groupBy(*window).agg(F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") > _rule_attr(chunk, [r.threshold for r in chunk], "int")).select(*window))
-        flagged = (expanded.join(fired, [expanded[c].eqNullSafe(fired[c]) for c in window], "left_semi")
-                   .select("rule_id", *row_id).distinct())
-        # Versions of one rule follow each other, the older at an even place.
-        one_sided = (flagged.groupBy(F.floor(F.col("rule_id") / 2).alias("_pair"), *row_id)
-                     .agg(F.min("rule_id").alias("rule_id"), F.count(F.lit(1)).alias("_sides"))
-                     .where("_sides = 1").select("rule_id", *row_id))
-        return matched.join(one_sided, ["rule_id", *row_id], "left_semi").select(
-            _rule_attr(chunk, [r.name for r in chunk], "string").alias("name"),
-            (F.col("rule_id") % 2 == 1).alias("added"), "event_time", "uuid", *row_id)
-    return _over_chunks([rule for pair in pairs for rule in pair], one_pass)
+    # Versions of one rule follow each other, the older at an even place.
+    rules = [rule for pair in pairs for rule in pair]
+    matched = keep(match_rules(events, rules, ["event_time", "uuid", *row_id]))
+    paned = with_panes(matched, rules)
+    flagged = _joined(paned, fired_panes(paned), ["rule_id", "key", "pane"], "left_semi").select("rule_id", *row_id).distinct()
+    one_sided = (flagged.groupBy(F.floor(F.col("rule_id") / 2).alias("_pair"), *row_id)
+                 .agg(F.min("rule_id").alias("rule_id"), F.count(F.lit(1)).alias("_sides"))
+                 .where("_sides = 1").select("rule_id", *row_id))
+    names = rule_rows(events.sparkSession, rules).select("rule_id", "name")
+    return (matched.join(one_sided, ["rule_id", *row_id], "left_semi").join(names, "rule_id")
+            .select("name", (F.col("rule_id") % 2 == 1).alias("added"), "event_time", "uuid", *row_id))

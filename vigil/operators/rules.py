@@ -35,6 +35,7 @@ class FeedRule:
     short_desc: str | None = None
     desc: str | None = None
     suppress: bool = False
+    version: int | None = None
     extra: dict = dc_field(default_factory=dict, compare=False, hash=False)
 
     @property

@@ -139,6 +139,15 @@ def watermark(df: DataFrame, time_col: str, delay_s: int, name: str = "all_traff
     return marked
 
 
+def closed_by_watermark(moment: Column, name: str, delay_s: int) -> Column:
+    """``moment``, computed from the event time of a watermarked stream, as a column that closes its groups.
+
+    Groups with this column among their keys are final once the watermark passes it. Spark marks event times in the
+    column's metadata and carries the mark over to ``window`` columns only, whose sizes are fixed in the query.
+    """
+    return moment.alias(name, metadata={"spark.watermarkDelayMs": delay_s * 1000})
+
+
 def late_window_count(time_col: Column, cutoff: Column, spec: WindowSpec) -> Column:
     """How many of the windows holding ``time_col`` end at or before ``cutoff`` (0 when cutoff is NULL).
 

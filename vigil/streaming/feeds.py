@@ -17,12 +17,15 @@ from vigil.sources.tables import LOG_FEED_SCHEMA
 
 
 def kafka_options(bootstrap_servers: str, topics: str, starting_offsets: str = "latest",
-                  group_id: str | None = None, fail_on_data_loss: bool = True) -> dict[str, str]:
+                  group_id: str | None = None, fail_on_data_loss: bool = True,
+                  messages_per_trigger: int = 50_000_000) -> dict[str, str]:
     """Options for Spark's Kafka source (broker, topics and starting point are parameters).
 
-    A stream fails when offsets it has not read are gone, unless ``fail_on_data_loss`` is false.
+    A stream fails when offsets it has not read are gone, unless ``fail_on_data_loss`` is false. After a stop,
+    it works off its backlog in micro-batches of at most ``messages_per_trigger``.
     """
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topics,
+            "maxOffsetsPerTrigger": str(messages_per_trigger),
             "startingOffsets": starting_offsets, "failOnDataLoss": str(fail_on_data_loss).lower()}
     if group_id:
         opts["kafka.group.id"] = group_id

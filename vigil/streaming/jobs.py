@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from vigil.functions.alerttext import ALERT_FIELDS, alert_json, search_query
 from vigil.functions.jsontext import field, key_of, string_of, text_of
-from vigil.operators.catalog import NO_RULE
 from vigil.operators.decode import decode, events_of, rejects_of
-from vigil.operators.rules import FeedRule, apply_rule, rule_condition
-from vigil.operators.windows import late_window_count, watermark, with_window
+from vigil.operators.rule_index import match_rules, rule_rows, window_starts
+from vigil.operators.rules import FeedRule, rule_condition
+from vigil.operators.windows import closed_by_watermark, late_window_count, watermark, with_window
 from vigil.plans.ingest import ingest_rows, typed_auth
 from vigil.sources.sinks import join_path
 from vigil.sources.snapshots import read_before, write_version
@@ -36,9 +36,15 @@ CATALOG_STREAM_COLUMNS = ["name", "key", "window_start", "window_end", "event_co
                           "shortDesc", "desc", "esQuery"]
 
 
-def watermarked_events(feed: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
-    """Decoded events of a feed stream with ``uuid`` text and the shared event-time watermark."""
+def watermarked_events(feed: DataFrame, delay_s: int = WATERMARK_DELAY_S, cap_at_arrival: bool = False) -> DataFrame:
+    """Decoded events of a feed stream with ``uuid`` text and the shared event-time watermark.
+
+    With ``cap_at_arrival``, an event dated after its arrival counts as happening then. One sender whose clock
+    runs fast would otherwise close the windows of all others.
+    """
     events = events_of(decode(feed)).withColumn("uuid", text_of(field("payload", "uuid")))
+    if cap_at_arrival:
+        events = events.withColumn("event_time", F.least("event_time", "broker_time"))
     return watermark(events, "event_time", delay_s)
 
 
@@ -47,11 +53,25 @@ def with_message(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("message", alert_json(ALERT_FIELDS))
 
 
-def rules_alert_stream(events: DataFrame, rules: list[FeedRule]) -> DataFrame:
-    """Alerts of several rules over one watermarked event stream, as one stream."""
-    parts = [apply_rule(events, r, keyed_output=True).select(*CATALOG_STREAM_COLUMNS) for r in rules or [NO_RULE]]
-    alerts = reduce(DataFrame.unionByName, parts)
-    return alerts if rules else alerts.where(F.lit(False))
+def rules_alert_stream(events: DataFrame, rules: list[FeedRule], delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+    """Alerts of all rules over one watermarked event stream: one source and one state, whatever the number of rules.
+
+    The rules are data that each micro-batch joins with, and the state is kept by rule name and version. A query may
+    therefore go on from its checkpoint with other rules: new ones start to count, the windows of those that stay are
+    kept, and windows that a removed one has open still fire when they close.
+    """
+    matched = match_rules(events, rules, ["event_time", "uuid"]).join(rule_rows(events.sparkSession, rules), "rule_id")
+    starts = F.explode(window_starts(F.unix_micros("event_time"), F.col("size_us"), F.col("slide_us"))).alias("start_us")
+    windows = matched.select("*", starts).select(
+        "name", "version", "key", F.timestamp_micros("start_us").alias("window_start"),
+        closed_by_watermark(F.timestamp_micros(F.col("start_us") + F.col("size_us")), "window_end", delay_s),
+        F.struct("event_time", "uuid").alias("event"), F.struct("threshold", "shortDesc", "desc").alias("rule"))
+    return (windows.groupBy("name", "version", "key", "window_start", "window_end")
+            .agg(F.count(F.lit(1)).alias("event_count"), F.collect_list("event").alias("events"), F.first("rule").alias("rule"))
+            .where(F.col("event_count") > F.col("rule.threshold"))
+            .select("name", "version", "key", "window_start", "window_end", "event_count",
+                    F.transform(F.sort_array("events"), lambda e: e["uuid"]).alias("uuids"), "rule.shortDesc", "rule.desc")
+            .withColumn("esQuery", search_query(F.col("uuids"), "null")))
 
 
 def suppressed_rule_stream(events: DataFrame, rule: FeedRule) -> DataFrame:
@@ -136,9 +156,13 @@ def first_arrival_writer(out_dir: str):
 
 # Running the jobs: each takes a streaming feed and an output folder it owns.
 
-def run_rule_alerts(feed: DataFrame, rules: list[FeedRule], out_dir: str, available_now: bool = True) -> None:
-    """Alerts of ``rules`` appended (with their wire message) to ``out_dir/alerts``; rejects quarantined."""
-    alerts = with_message(rules_alert_stream(watermarked_events(feed), rules))
+def run_rule_alerts(feed: DataFrame, rules: list[FeedRule], out_dir: str, available_now: bool = True,
+                    cap_at_arrival: bool = False) -> None:
+    """Alerts of ``rules`` appended (with their wire message) to ``out_dir/alerts``; rejects quarantined.
+
+    A later run on the same ``out_dir`` goes on where this one stopped, with whatever rules it is given.
+    """
+    alerts = with_message(rules_alert_stream(watermarked_events(feed, cap_at_arrival=cap_at_arrival), rules))
     q1 = start_file_sink(alerts, join_path(out_dir, "alerts"), join_path(out_dir, "_checkpoints", "alerts"),
                          available_now=available_now)
     q2 = start_file_sink(quarantine_stream(feed), join_path(out_dir, "quarantine"),
