@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,3 +178,21 @@ def test_damaged_archives_are_refused():
     record = b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc\r\n\r\n"
     with pytest.raises(ValueError):
         list(warc._parsed(memoryview(zstandard.ZstdCompressor().compress(record)), "made-up"))
+
+
+def test_classifier_finds_the_least_risk():
+    rng = np.random.default_rng(6)
+    good, other = rng.normal(1, 1, (300, 3)), np.concatenate([rng.normal(1, 1, (700, 3)), rng.normal(-1, 1, (300, 3))])
+    good[:, 2] = other[:, 2] = 1
+
+    def risk(w):
+        loss = lambda z: np.log1p(np.exp(z)).mean()
+        on_bad = loss(other @ w) - 0.6 * loss(good @ w)
+        return 0.6 * loss(-good @ w) + max(0, on_bad) + quality_model.RIDGE / 2 * w @ w
+
+    def halves(tried):
+        return quality_model.means(sum(quality_model.bad_loss_sums(part, tried) for part in (other[:123], other[123:])), len(other))
+
+    found = quality_model.fit(good, halves, 0.6)
+    assert all(risk(found) <= risk(found + rng.normal(0, size, 3)) + 1e-6 for size in (0.01, 0.1, 1.0) for _ in range(200))
+    assert halves(found[None]).loss[0] == pytest.approx(np.log1p(np.exp(other @ found)).mean())
