@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.functions.jsontext import field, json_type_of, key_of, text_of
+from vigil.functions.jsontext import exact_numbers, field, json_type_of, key_of, text_of
 from vigil.operators.decode import decode
 
 # (message, text of field a, key of field a, JSON type of a)
@@ -24,6 +24,15 @@ CASES = [
     ('{"a":1,"a":2}', "2", "2", "integer"),
     ('{"a":22.0}', "22.0", "22.0", "fraction"),
     ('{"a":0.0001}', "1.0E-4", "1.0E-4", "fraction"),
+    ('{"a":%s}' % ("9" * 39), "9" * 39, "9" * 39, "integer"),
+    ('{"a": -%s ,"b":1}' % ("1234567890" * 200), "-" + "1234567890" * 200, "-" + "1234567890" * 200, "integer"),
+    ('{"a":"%s"}' % ("9" * 39), "9" * 39, '"%s"' % ("9" * 39), "string"),
+    ('{"a":"\\\\\\": %s, "}' % ("9" * 39), '\\": %s, ' % ("9" * 39), '"\\\\\\": %s, "' % ("9" * 39), "string"),
+    ('{"a":[%s,"%s"]}' % ("9" * 39, "8" * 39), "", '[%s,"%s"]' % ("9" * 39, "8" * 39), "array"),
+    ('{"a":1234567890123456789.0}', "1.23456789012345677E18", "1.23456789012345677E18", "fraction"),
+    ('{"a":1234567890123456789}', "1234567890123456789", "1234567890123456789", "integer"),
+    ('{"a":-0.0}', "-0.0", "-0.0", "fraction"),
+    ('{"a":-0.01}', "-0.01", "-0.01", "fraction"),
     ('{}', None, None, None),
     ('{"A":"x"}', None, None, None),
 ]
@@ -33,7 +42,7 @@ CASES = [
 def rows(spark):
     df = spark.createDataFrame([(i, m) for i, (m, *_ ) in enumerate(CASES)], "i int, raw string")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    v = field(F.try_parse_json("raw"), "a")
+    v = field(F.try_parse_json(exact_numbers(F.col("raw"))), "a")
     return {r["i"]: r for r in df.select("i", text_of(v).alias("text"), key_of(v).alias("key"),
                                          json_type_of(v).alias("type")).collect()}
 

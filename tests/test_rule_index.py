@@ -8,9 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from vigil.operators.catalog import catalog_alerts, window_counts
-from vigil.operators.rule_index import pane_start, window_starts
 from vigil.operators.rules import FeedRule
-from vigil.operators.windows import WindowSpec
+from vigil.operators.windows import WindowSpec, pane_start, window_starts
 from vigil.plans.feed import with_uuid
 from vigil.operators.decode import decode_events
 from vigil.sources.tables import LOG_FEED_SCHEMA

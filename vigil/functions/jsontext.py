@@ -16,7 +16,8 @@ VARIANT stores a JSON number with a fraction part as DECIMAL with its
 trailing zeros dropped (``22.0`` becomes ``DECIMAL(2,0)``), while a true
 integer becomes BIGINT, or DECIMAL with precision 19 or more and scale 0
 once it no longer fits in 64 bits. That difference is what tells a whole
-fraction from an integer here. Everything below is a built-in Spark
+fraction from an integer here. ``exact_numbers`` prepares the few messages
+with numbers for which it fails. Everything below is a built-in Spark
 expression, so it stays inside whole-stage code generation.
 """
 
@@ -31,6 +32,36 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _WIDE_INTEGER = r"^DECIMAL\((19|[2-3][0-9]),0\)$"
 
 
+# Stands before the digits of an integer that is kept as a string. The code point is no character of any text.
+LONG_INTEGER = "\uffff"
+# Messages without this need no preparation.
+_INEXACT = r"[0-9]{19}|-0\.0"
+_LONG_INTEGER_TOKEN = r"(?<![0-9.eE+-])(-?[1-9][0-9]{38,}+)(?![.eE])"
+_WHOLE_FRACTION_TOKEN = r"(?<![0-9.eE+-])(-?[1-9][0-9]{18,}+\.0++|-0\.0++)(?![0-9eE])"
+
+
+def exact_numbers(message: Column) -> Column:
+    """A JSON message in which VARIANT keeps all that rules see of its numbers.
+
+    Integers of 39 digits and more, which it would round, become marked strings. Whole fractions of 19 digits and
+    more, which would look like integers, and minus zero get an exponent. Nearly all messages stay as they are.
+    """
+    # Between quotes, every other part lies outside strings, once escaped backslashes and quotes are put aside.
+    aside = F.replace(F.replace(message, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+
+    def prepared(part: Column) -> Column:
+        marked = F.regexp_replace(part, _LONG_INTEGER_TOKEN, f'"{LONG_INTEGER}$1"')
+        return F.regexp_replace(marked, _WHOLE_FRACTION_TOKEN, "$1e0")
+
+    parts = F.transform(F.split(aside, '"'), lambda part, i: F.when(i % 2 == 0, prepared(part)).otherwise(part))
+    back = F.replace(F.replace(F.array_join(parts, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+    return F.when(message.rlike(_INEXACT) & ~message.rlike("[\x01\x02]"), back).otherwise(message)
+
+
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith(LONG_INTEGER), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
 def field_path(name: str) -> str:
     """VARIANT path that selects the literal top-level key ``name``."""
     if '"' not in name:
@@ -61,7 +92,7 @@ def text_of(value: Column) -> Column:
     kind = variant_kind(value)
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(kind == "STRING", value.cast("string"))
+        .when(kind == "STRING", _without_mark(value.cast("string")))
         .when(kind == "VOID", F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
         .when(_is_fraction(kind), F.try_variant_get(value, "$", "double").cast("string"))
@@ -71,12 +102,13 @@ def text_of(value: Column) -> Column:
 
 def key_of(value: Column) -> Column:
     """Grouping key of a VARIANT value: compact JSON, fractions in text form."""
-    kind = variant_kind(value)
+    kind, json = variant_kind(value), F.to_json(value)
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(kind.startswith("DECIMAL") & ~kind.rlike(_WIDE_INTEGER),
               F.try_variant_get(value, "$", "double").cast("string"))
-        .otherwise(F.to_json(value))
+        .when(json.contains(LONG_INTEGER), F.regexp_replace(json, f'"{LONG_INTEGER}(-?[0-9]+)"', "$1"))
+        .otherwise(json)
     )
 
 
@@ -85,7 +117,7 @@ def json_type_of(value: Column) -> Column:
     kind = variant_kind(value)
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.lit("string"))
+        .when(kind == "STRING", F.when(value.cast("string").startswith(LONG_INTEGER), "integer").otherwise("string"))
         .when(kind.isin(*_INTEGER_TYPES) | kind.rlike(_WIDE_INTEGER), F.lit("integer"))
         .when(_is_fraction(kind), F.lit("fraction"))
         .when(kind == "BOOLEAN", F.lit("boolean"))
@@ -98,7 +130,8 @@ def json_type_of(value: Column) -> Column:
 
 def string_of(value: Column) -> Column:
     """The value when it is a JSON string, else NULL."""
-    return F.when(variant_kind(value) == "STRING", value.cast("string"))
+    text = value.cast("string")
+    return F.when((variant_kind(value) == "STRING") & ~text.startswith(LONG_INTEGER), text)
 
 
 def integer_of(value: Column) -> Column:

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.alerttext import search_query
-from vigil.operators.rule_index import match_rules, pane_start, rule_rows, window_starts
+from vigil.operators.rule_index import match_rules, rule_rows
 from vigil.operators.rules import FeedRule
-from vigil.operators.windows import WindowSpec
+from vigil.operators.windows import WindowSpec, pane_start, window_starts
 
 CATALOG_COLUMNS = ["rule_name", "version", "problem", "topic", "filter_field", "filter_values", "key_field",
                    "window_s", "slide_s", "threshold", "suppress", "gapped", "keyed"]
@@ -72,6 +72,13 @@ def compiled(r: Row) -> FeedRule:
     )
 
 
+def usable_versions(rules: DataFrame) -> list[FeedRule]:
+    """Every version of every rule with sensible parameters, disabled ones too."""
+    rows = (rules.where(parameter_problem().isNull()).dropDuplicates(["rule_name", "version"])
+            .orderBy("rule_name", "version").collect())
+    return [compiled(r) for r in rows]
+
+
 def version_pairs(rules: DataFrame) -> list[tuple[Row, Row]]:
     """Per rule, the catalog rows of its two newest versions with sensible parameters, the older first.
 
@@ -85,7 +92,7 @@ def version_pairs(rules: DataFrame) -> list[tuple[Row, Row]]:
 
 
 def with_panes(matched: DataFrame, rules: list[FeedRule]) -> DataFrame:
-    """Matched events with their rule's ``size_us, slide_us, threshold`` and ``pane``, see ``rule_index``."""
+    """Matched events with their rule's ``size_us, slide_us, threshold`` and ``pane``, see ``windows``."""
     sizes = rule_rows(matched.sparkSession, rules).select("rule_id", "size_us", "slide_us", "threshold")
     return matched.join(sizes, "rule_id").withColumn(
         "pane", pane_start(F.unix_micros("event_time"), F.col("size_us"), F.col("slide_us")))

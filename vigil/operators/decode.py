@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.jsontext import field, string_of, text_of
+from vigil.functions.jsontext import exact_numbers, field, string_of, text_of
 from vigil.functions.timefmt import event_time_or_zero
 
 MALFORMED_JSON = "malformed_json"
@@ -58,7 +58,7 @@ def decode(feed: DataFrame, value_col: str = "msg_value") -> DataFrame:
     # parse error or a further element instead of being ignored.
     raw = F.col(value_col)
     framed = feed.select("*", F.explode(F.array(F.try_parse_json(
-        F.concat(F.lit("["), raw, F.lit(f',"{_END_MARKER}"]'))))).alias("_framed"))
+        F.concat(F.lit("["), exact_numbers(raw), F.lit(f',"{_END_MARKER}"]'))))).alias("_framed"))
     whole = ((F.try_variant_get("_framed", "$[1]", "string") == _END_MARKER)
              & F.try_variant_get("_framed", "$[2]", "variant").isNull())
     parsed = (framed.select("*", F.explode(F.array(F.when(whole, F.try_variant_get("_framed", "$[0]", "variant"))))

@@ -10,6 +10,11 @@ Windows are assigned with Spark's own ``window`` function, so the same code
 runs on a batch table and on a watermarked stream (where the window column
 carries the event-time watermark and lets append mode close groups).
 
+Overlapping windows do not repeat the events they count. Events of one *pane*
+lie in exactly the same windows, so an event is counted once, in its pane, and
+windows add up the counts of their panes. There are at most two panes per slide:
+the part in which the window that started longest ago is still open, and the rest.
+
 Evidence is kept as a sorted list of structs, ordered by their fields from
 the first (normally event time, then id). In batch mode the threshold is
 applied *before* any list is built: a cheap partial count finds the windows
@@ -68,6 +73,19 @@ def with_window(df: DataFrame, time_col: str, spec: WindowSpec) -> DataFrame:
     return df.withColumn(WINDOW, F.window(t, _seconds(spec.size_s), _seconds(spec.slide)))
 
 
+def pane_start(time_us: Column, size_us: Column, slide_us: Column) -> Column:
+    """The first instant of the pane that holds a time, all in microseconds."""
+    into_slide, rest = F.pmod(time_us, slide_us), F.pmod(size_us, slide_us)
+    return time_us - into_slide + F.when(into_slide >= rest, rest).otherwise(0)
+
+
+def window_starts(time_us: Column, size_us: Column, slide_us: Column) -> Column:
+    """The starts of all windows that hold a time, in microseconds; empty in a gap between windows."""
+    newest = time_us - F.pmod(time_us, slide_us)
+    oldest = time_us - size_us - F.pmod(time_us - size_us, slide_us) + slide_us
+    return F.when(oldest <= newest, F.sequence(oldest, newest, slide_us)).otherwise(F.array().cast("array<bigint>"))
+
+
 def window_bounds(spec: WindowSpec) -> list[Column]:
     """``window_start`` and ``window_end`` columns from the ``window`` struct."""
     start = F.col(f"{WINDOW}.start")
@@ -102,8 +120,11 @@ def collect_windows(
     rows = events.select(*cols)
     if key is not None:
         rows = rows.where(F.col("key").isNotNull())
+    keys = ["key"] if key is not None else []
+    if threshold >= 1 and not events.isStreaming and spec.slide < spec.size_s:
+        return _paned_windows(rows, keys, spec, threshold)
     windowed = with_window(rows, "_t", spec)
-    group = (["key"] if key is not None else []) + [WINDOW]
+    group = [*keys, WINDOW]
 
     if threshold >= 1 and not events.isStreaming:
         # Count first (partial aggregation, a few bytes per window), then ship
@@ -124,6 +145,20 @@ def collect_windows(
     return out.select(*(["key"] if key is not None else []), *window_bounds(spec), "event_count", "events")
 
 
+def _paned_windows(rows: DataFrame, keys: list[str], spec: WindowSpec, threshold: int) -> DataFrame:
+    """``collect_windows`` for windows that overlap: events are repeated only for windows that fire."""
+    size, slide = F.lit(spec.size_s * 1_000_000), F.lit(spec.slide * 1_000_000)
+    paned = rows.withColumn("_pane", pane_start(F.unix_micros("_t"), size, slide))
+    starts = F.explode(window_starts(F.col("_pane"), size, slide)).alias("_start")
+    fired = (paned.groupBy(*keys, "_pane").agg(F.count(F.lit(1)).alias("_n")).select("*", starts)
+             .groupBy(*keys, "_start").agg(F.sum("_n").alias("_n"), F.collect_list("_pane").alias("_panes"))
+             .where(F.col("_n") > F.lit(threshold)).select(*keys, "_start", F.explode("_panes").alias("_pane")))
+    return (paned.join(fired, [*keys, "_pane"]).groupBy(*keys, "_start")
+            .agg(F.count(F.lit(1)).alias("event_count"), F.sort_array(F.collect_list("_ev")).alias("events"))
+            .select(*keys, F.timestamp_micros("_start").alias("window_start"),
+                    F.timestamp_micros(F.col("_start") + size).alias("window_end"), "event_count", "events"))
+
+
 def watermark(df: DataFrame, time_col: str, delay_s: int, name: str = "all_traffic") -> DataFrame:
     """Event-time watermark set on every row of ``df``, before any rule filter.
 

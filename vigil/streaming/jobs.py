@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from vigil.functions.alerttext import ALERT_FIELDS, alert_json, search_query
 from vigil.functions.jsontext import field, key_of, string_of, text_of
 from vigil.operators.decode import decode, events_of, rejects_of
-from vigil.operators.rule_index import match_rules, rule_rows, window_starts
+from vigil.operators.rule_index import match_rules, rule_rows
 from vigil.operators.rules import FeedRule, rule_condition
-from vigil.operators.windows import closed_by_watermark, late_window_count, watermark, with_window
+from vigil.operators.windows import closed_by_watermark, late_window_count, watermark, window_starts, with_window
 from vigil.plans.ingest import ingest_rows, typed_auth
 from vigil.sources.sinks import join_path
 from vigil.sources.snapshots import read_before, write_version
