@@ -36,8 +36,9 @@ _WIDE_INTEGER = r"^DECIMAL\((19|[2-3][0-9]),0\)$"
 LONG_INTEGER = "\uffff"
 # Messages without this need no preparation.
 _INEXACT = r"[0-9]{19}|-0\.0"
-_LONG_INTEGER_TOKEN = r"(?<![0-9.eE+-])(-?[1-9][0-9]{38,}+)(?![.eE])"
-_WHOLE_FRACTION_TOKEN = r"(?<![0-9.eE+-])(-?[1-9][0-9]{18,}+\.0++|-0\.0++)(?![0-9eE])"
+# A string, once escapes are put aside, or a number that VARIANT would not keep as it is.
+_STRING_OR_NUMBER = (r'("[^"]*+"|(?<![0-9.eE+-])-?(?:[1-9][0-9]{38,}+(?![.eE])'
+                     r'|[1-9][0-9]{18,}+\.0++(?![0-9eE])|0\.0++(?![0-9eE])))')
 
 
 def exact_numbers(message: Column) -> Column:
@@ -46,16 +47,16 @@ def exact_numbers(message: Column) -> Column:
     Integers of 39 digits and more, which it would round, become marked strings. Whole fractions of 19 digits and
     more, which would look like integers, and minus zero get an exponent. Nearly all messages stay as they are.
     """
-    # Between quotes, every other part lies outside strings, once escaped backslashes and quotes are put aside.
+    # Escaped backslashes and quotes are put aside, so that strings end at the next quote. Strings and numbers are then
+    # set apart together, which keeps digits inside strings out of it, and strings are put back. All of this is
+    # generated code; functions with lambdas would take the whole decoding step out of it.
     aside = F.replace(F.replace(message, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
-
-    def prepared(part: Column) -> Column:
-        marked = F.regexp_replace(part, _LONG_INTEGER_TOKEN, f'"{LONG_INTEGER}$1"')
-        return F.regexp_replace(marked, _WHOLE_FRACTION_TOKEN, "$1e0")
-
-    parts = F.transform(F.split(aside, '"'), lambda part, i: F.when(i % 2 == 0, prepared(part)).otherwise(part))
-    back = F.replace(F.replace(F.array_join(parts, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
-    return F.when(message.rlike(_INEXACT) & ~message.rlike("[\x01\x02]"), back).otherwise(message)
+    apart = F.regexp_replace(aside, _STRING_OR_NUMBER, "\x03$1\x03")
+    numbers = F.replace(F.replace(apart, F.lit('\x03"'), F.lit('"')), F.lit('"\x03'), F.lit('"'))
+    marked = F.regexp_replace(numbers, "\x03(-?[0-9]+)\x03", f'"{LONG_INTEGER}$1"')
+    exact = F.regexp_replace(marked, "\x03([-0-9.]+)\x03", "$1e0")
+    back = F.replace(F.replace(exact, F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+    return F.when(message.rlike(_INEXACT) & ~message.rlike("[\x01-\x03]"), back).otherwise(message)
 
 
 def _without_mark(text: Column) -> Column:

@@ -39,14 +39,10 @@ def match_rules(events: DataFrame, rules: list[FeedRule], carried: list[str]) ->
     index = _sent(events.sparkSession.createDataFrame(rows, INDEX_COLUMNS), len(rows))
     names = sorted({r.filter_field for r in rules})
     fields = F.try_variant_get("payload", "$", "map<string,variant>")
-    # An event without any field that a rule reads is dropped here.
-    read = F.map_filter("_fields", lambda name, _: name.isin(names))
-    keys = sorted({r.key_field for r in rules if r.key_field})
-    by_key = F.map_filter("_fields", lambda name, _: name.isin(keys))
     texts = (events.select(*carried, F.col("topic").alias("_from"), fields.alias("_fields"))
-             .select(*carried, "_from", by_key.alias("_keys"), F.explode(read).alias("_name", "_field"))
-             .select(*carried, "_from", "_keys", "_name", text_of(F.col("_field")).alias("_value")))
-    key = key_of(F.try_element_at("_keys", F.col("_key_name")))
+             .select(*carried, "_from", "_fields", F.explode("_fields").alias("_name", "_field")).where(F.col("_name").isin(names))
+             .select(*carried, "_from", "_fields", "_name", text_of(F.col("_field")).alias("_value")))
+    key = key_of(F.try_element_at("_fields", F.col("_key_name")))
     return (texts.join(index, ["_name", "_value"])
             .where(F.col("_topic").isNull() | (F.col("_topic") == F.col("_from")))
             .select("rule_id", key.alias("key"), "_key_name", *carried)
