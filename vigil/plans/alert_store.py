@@ -3,9 +3,9 @@
 A detection job may run again over data it has seen (a retry, a backfill,
 a late partition). Merging each run's alerts on (rule, key, window) keeps
 one row per fired window: a repeated window replaces the stored one, a new
-one is added, and windows the run did not produce stay as they were. The
-table is a versioned snapshot, so a merge is one atomic new version and
-re-running the same merge changes nothing.
+one is added, and windows the run did not produce stay as they were. A merge
+is atomic and rewrites only the days on which it has alerts; running the same
+merge again changes nothing.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from vigil.operators.rules import apply_rule
 from vigil.operators.decode import decode_events
 from vigil.plans import rulebook
 from vigil.plans.feed import with_uuid
-from vigil.sources.snapshots import merge_into, read_snapshot
+from vigil.sources.parted import day_of, merge_parts, read_parts
 
 STORE_KEYS = ["name", "key", "window_start"]
 STORE_COLUMNS = ["name", "key", "window_start", "window_end", "event_count", "uuids", "shortDesc", "desc", "esQuery"]
+STORE_SCHEMA = ("name string, key string, window_start timestamp, window_end timestamp, event_count long, "
+                "uuids array<string>, shortDesc string, `desc` string, esQuery string")
 
 
 def brute_force_alerts(feed: DataFrame) -> DataFrame:
@@ -27,11 +29,11 @@ def brute_force_alerts(feed: DataFrame) -> DataFrame:
     return apply_rule(with_uuid(decode_events(feed)), rulebook.SSH_BRUTEFORCE).select(*STORE_COLUMNS)
 
 
-def merge_alerts(spark: SparkSession, store_root: str, alerts: DataFrame) -> str:
-    """Merge a run's alerts into the store on (name, key, window_start); returns the new version."""
-    return merge_into(spark, store_root, alerts.select(*STORE_COLUMNS), STORE_KEYS)
+def merge_alerts(store_root: str, alerts: DataFrame) -> None:
+    """Merge a run's alerts into the store on (name, key, window_start)."""
+    merge_parts(alerts.select(*STORE_COLUMNS), store_root, STORE_KEYS, day_of("window_start"))
 
 
-def read_store(spark: SparkSession, store_root: str) -> DataFrame | None:
+def read_store(spark: SparkSession, store_root: str) -> DataFrame:
     """The store as of its latest merge."""
-    return read_snapshot(spark, store_root)
+    return read_parts(spark, store_root, STORE_SCHEMA)

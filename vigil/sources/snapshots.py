@@ -13,6 +13,7 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -40,7 +41,7 @@ def snapshot_path(root: str, version: int) -> str:
     return posixpath.join(root, f"v={version:012d}")
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
+def write_version(df: DataFrame, root: str, version: int, options: dict | None = None) -> None:
     """Write ``df`` as a version unless that is committed already, so a repeated batch changes nothing.
 
     What an attempt left that stopped half-way stays where it is and never counts.
@@ -51,27 +52,21 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     target = snapshot_path(root, version)
     if path_exists(spark, target):
         target = f"{target}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").options(**(options or {})).parquet(target)
 
 
-def read_before(spark: SparkSession, root: str, version: int, schema: str) -> DataFrame:
+def read_before(spark: SparkSession, root: str, version: int, schema: str | StructType) -> DataFrame:
     """The latest version before ``version``; no rows if there is none."""
     earlier = [path for v, path in committed_versions(spark, root) if v < version]
     return spark.read.schema(schema).parquet(earlier[-1]) if earlier else spark.createDataFrame([], schema)
 
 
-def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
+def read_log(spark: SparkSession, root: str, schema: str | StructType) -> DataFrame:
     """The rows of all committed versions together, where each version holds the rows that one batch added."""
     paths = list(dict(committed_versions(spark, root)).values())
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed version of a snapshot table, or None."""
-    versions = committed_versions(spark, root)
-    return spark.read.parquet(versions[-1][1]) if versions else None
-
-
 def upsert(previous: DataFrame | None, changes: DataFrame, keys: list[str]) -> DataFrame:
     """``previous`` with rows matching ``changes`` on ``keys`` (NULL equals NULL) replaced by them."""
     if previous is None:
@@ -83,11 +78,3 @@ def upsert(previous: DataFrame | None, changes: DataFrame, keys: list[str]) -> D
 def next_version(spark: SparkSession, root: str) -> int:
     versions = committed_versions(spark, root)
     return versions[-1][0] + 1 if versions else 0
-
-
-def merge_into(spark: SparkSession, root: str, changes: DataFrame, keys: list[str]) -> str:
-    """Write the next version of a snapshot table: the latest one upserted with ``changes``."""
-    previous = read_snapshot(spark, root)
-    target = snapshot_path(root, next_version(spark, root))
-    upsert(previous, changes, keys).write.mode("errorifexists").parquet(target)
-    return target

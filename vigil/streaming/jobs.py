@@ -23,8 +23,9 @@ from vigil.operators.rules import FeedRule, rule_condition
 from vigil.operators.windows import closed_by_watermark, late_window_count, watermark, window_starts, with_window
 from vigil.plans.ingest import ingest_rows, typed_auth
 from vigil.sources.sinks import join_path
+from vigil.sources.parted import day_of
 from vigil.sources.snapshots import read_before, write_version
-from vigil.streaming.runner import run_until_drained, start_file_sink, start_snapshot_sink, trigger_options
+from vigil.streaming.runner import run_until_drained, start_file_sink, start_merging_sink, trigger_options
 
 WATERMARK_DELAY_S = 10
 # Redelivered copies closer than this to the first arrival are dropped.
@@ -103,6 +104,10 @@ def suppressed_rule_stream(events: DataFrame, rule: FeedRule) -> DataFrame:
              F.lit(rule.name).alias("name")).withColumn("esQuery", search_query(F.col("uuids"), "null"))
 
 
+REJECT_COUNT_COLUMNS = "topic string, reason string, rejects long, last_arrival timestamp"
+LIVE_COUNT_COLUMNS = "host string, window_start timestamp, window_end timestamp, events long"
+
+
 def reject_counts_stream(feed: DataFrame) -> DataFrame:
     """Running count and latest arrival of undecodable messages per topic and reason."""
     return rejects_of(decode(feed)).groupBy("topic", "reason").agg(
@@ -215,17 +220,22 @@ def run_typed_auth(feed: DataFrame, out_dir: str, available_now: bool = True) ->
 
 
 def run_reject_counts(feed: DataFrame, out_dir: str, available_now: bool = True) -> None:
-    q = start_snapshot_sink(reject_counts_stream(feed), join_path(out_dir, "counts"),
-                            join_path(out_dir, "_checkpoints", "counts"), ["topic", "reason"],
-                            available_now=available_now)
+    """Running reject counts; read them with ``read_parts(spark, out_dir/counts, REJECT_COUNT_COLUMNS)``."""
+    q = start_merging_sink(reject_counts_stream(feed), join_path(out_dir, "counts"),
+                           join_path(out_dir, "_checkpoints", "counts"), ["topic", "reason"], F.lit(0),
+                           available_now=available_now)
     if available_now:
         run_until_drained(q)
 
 
 def run_live_window_counts(feed: DataFrame, out_dir: str, available_now: bool = True) -> None:
-    q = start_snapshot_sink(live_window_counts_stream(watermarked_events(feed)), join_path(out_dir, "counts"),
-                            join_path(out_dir, "_checkpoints", "counts"), ["host", "window_start"],
-                            available_now=available_now)
+    """Live window counts, of which a batch rewrites only the days it changes.
+
+    Read them with ``read_parts(spark, out_dir/counts, LIVE_COUNT_COLUMNS)``.
+    """
+    q = start_merging_sink(live_window_counts_stream(watermarked_events(feed)), join_path(out_dir, "counts"),
+                           join_path(out_dir, "_checkpoints", "counts"), ["host", "window_start"], day_of("window_start"),
+                           available_now=available_now)
     if available_now:
         run_until_drained(q)
 

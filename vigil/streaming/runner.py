@@ -3,18 +3,18 @@
 Append-only results go to Spark's file sink, which commits each micro-batch
 exactly once through its own log, so a restart from the checkpoint neither
 loses nor repeats rows. Results that change (running counts, live windows)
-are merged per micro-batch into a versioned snapshot table: batch ``n``
-writes version ``n`` from version ``n - 1`` and its changes, and a retried
-batch finds its version already committed and skips it.
+are merged per micro-batch into a table of parts: batch ``n`` rewrites the
+parts it touches as version ``n``, and a retried batch finds its version
+already committed and skips it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigil.sources.snapshots import committed_versions, upsert, write_version
+from vigil.sources.parted import merge_parts
 
 # The checkpoint interval of the production jobs.
 CHECKPOINT_INTERVAL = "10 seconds"
@@ -58,20 +58,11 @@ def run_until_drained(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
 
 
-def merge_into_snapshot(root: str, keys: list[str]):
-    """A ``foreachBatch`` function that upserts each batch's rows by ``keys`` into a snapshot table."""
+def start_merging_sink(df: DataFrame, root: str, checkpoint: str, keys: list[str], part: Column, *,
+                       output_mode: str = "update", available_now: bool = True) -> StreamingQuery:
+    """Upsert a changing result by ``keys`` into a table of parts; see ``vigil.sources.parted``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versions = [p for v, p in committed_versions(spark, root) if v < batch_id]
-        batch = batch.persist()
-        write_version(upsert(spark.read.parquet(versions[-1]) if versions else None, batch, keys), root, batch_id)
-        batch.unpersist()
-    return merge
-
-
-def start_snapshot_sink(df: DataFrame, root: str, checkpoint: str, keys: list[str], *,
-                        output_mode: str = "update", available_now: bool = True) -> StreamingQuery:
-    """Merge a changing result into a versioned snapshot table each micro-batch."""
-    return (df.writeStream.foreachBatch(merge_into_snapshot(root, keys))
+        merge_parts(batch, root, keys, part, batch_id)
+    return (df.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).outputMode(output_mode)
             .trigger(**trigger_options(available_now)).start())
