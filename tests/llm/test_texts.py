@@ -84,6 +84,26 @@ def test_exact_copies_survive_digest_clashes(spark, scratch, texts, bits):
     assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in found} == expected
 
 
+def test_exact_copies_meet_the_texts_of_earlier_runs(spark, scratch, texts, monkeypatch):
+    monkeypatch.setattr(exact_copies, "COPIES_TOGETHER", 3)
+    folder, work = os.path.join(scratch, "documents"), os.path.join(scratch, "work")
+    sent = []
+    for arrivals in (texts, texts[:40] + ["new", None, "new"], [], ["new", texts[60]]):
+        rows = [(len(sent) + i, t, "clash", "clash") for i, t in enumerate(arrivals)]
+        spark.createDataFrame(rows, SCHEMA).repartition(3).write.mode("append").parquet(folder)
+        sent += arrivals
+        groups = {}
+        for k, text in enumerate(sent):
+            groups.setdefault(text or "", []).append(k)
+        expected = {k: (max(g), len(g), k == max(g)) for g in groups.values() for k in g}
+        found = exact_copies.find_copies(spark.read.parquet(folder), work, batch_bytes=1).collect()
+        assert len(found) == len(sent)
+        assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in found} == expected
+    arrived = spark.read.parquet(os.path.join(work, "arrivals"))
+    assert arrived.count() == len(sent)
+    assert len([f for f in os.listdir(os.path.join(work, "groups")) if f.startswith("batch=")]) > 4
+
+
 def test_empty_tables_give_no_rows(spark, scratch):
     docs = stored_docs(spark, scratch, ["x"]).where("doc_id < 0")
     assert repeats.remove_repeats(docs, 35).count() == 0
