@@ -1,5 +1,6 @@
 """Packing, mixing, rules, classifier, chats and archives on made-up rows, odd ones included."""
 
+import hashlib
 import math
 import os
 import random
@@ -171,6 +172,40 @@ def test_archives_round_trip(spark, scratch):
         assert found[i]["n_bytes"] == len(data) and (i in (500, 501) or bytes(found[i]["payload"]) == data)
 
 
+def test_archives_keep_to_their_size_even_for_one_very_common_page(spark, scratch):
+    rng = random.Random(5)
+    made_up = lambda n: "".join(chr(rng.randrange(32, 127)) for _ in range(n))
+    common, huge = made_up(3000), made_up(400_000)
+    pages = [(i, "u", common if i % 3 == 0 else made_up(3000)) for i in range(600)] + [(1000, "u", huge)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    path = os.path.join(scratch, "archives")
+    # Under the limit for revisits, copies are stored in full.
+    warc.write_archives(warc.with_revisits(df, 5000, "page_id", "url", "html"), path, "2026-01-01T00:00:00Z", archive_bytes=100_000)
+    sizes = sorted(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-"))
+    assert len(sizes) > 10 and sizes[-2] <= 100_000 < sizes[-1]
+    found = {r["id"]: bytes(r["payload"]).decode() for r in warc.read_archives(spark, path).collect()}
+    assert found == {i: html for i, _, html in pages}
+
+
+def test_archives_of_other_writers_are_read(spark, scratch):
+    import struct
+    import zstandard
+
+    rows = [{"id": i, "url": "u", "payload": f"page {i} ".encode() * 50, "refers_to": None} for i in range(300)]
+    records = [warc._record(r | {"digest": hashlib.sha256(r["payload"]).hexdigest()}, "2026-01-01T00:00:00Z") for r in rows]
+    dictionary = zstandard.train_dictionary(4096, records)
+    packed = zstandard.ZstdCompressor().compress(dictionary.as_bytes())
+    writer = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_checksum=True)
+    frames = []
+    for record in records:
+        stream = writer.compressobj()
+        frames.append(stream.compress(record) + stream.flush())
+    with open(os.path.join(scratch, "other.warc.zst"), "wb") as file:
+        file.write(struct.pack("<II", warc.DICTIONARY_MAGIC, len(packed)) + packed + b"".join(frames))
+    found = {r["id"]: bytes(r["payload"]) for r in warc.read_archives(spark, scratch).collect()}
+    assert found == {r["id"]: r["payload"] for r in rows}
+
+
 def test_damaged_archives_are_refused():
     import zstandard
 

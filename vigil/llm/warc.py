@@ -1,9 +1,9 @@
 """Web pages in WARC archives compressed with Zstandard, one frame per record.
 
 An archive starts with a skippable frame that holds the compression dictionary.
-Spark's text writer stores the frames: its line separator is an *empty skippable
-frame*, which every decoder passes over, so the files are plain concatenated
-Zstandard on any file system Spark can write to, and a lost task is redone cleanly.
+Spark's text writer stores the archives, one a line and one a file. Its line separator is
+an *empty skippable frame*, which every decoder passes over, so the files are plain
+concatenated Zstandard on any file system Spark can write to, and a lost task is redone cleanly.
 
 A page whose payload another page already has becomes a ``revisit`` record, which
 keeps the HTTP headers and names the record that holds the payload.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import struct
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,7 +25,12 @@ from pyspark.sql import functions as F
 DICTIONARY_MAGIC = 0x184D2A5D
 #: An empty skippable frame: magic number 0x184D2A50, length 0.
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
-#: A dictionary is trained on this much of an archive's first records.
+ZSTANDARD_MAGIC = b"\x28\xb5\x2f\xfd"
+#: An archive is written and read by one task, which holds it in memory.
+ARCHIVE_BYTES = 128 << 20
+#: Pages with one payload are looked up in this many tasks at least.
+LOOKUP_PARTS = 16
+#: A dictionary is trained on this much of a task's first records.
 SAMPLE_BYTES = 1 << 20
 DICTIONARY_BYTES = 32 << 10
 
@@ -41,40 +47,51 @@ def with_revisits(pages: DataFrame, min_bytes: int, id_col: str, url_col: str, h
              .withColumn("digest", F.sha2("payload", 256)))
     shared = (keyed.where(F.octet_length("payload") >= min_bytes).groupBy("digest")
               .agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    return (keyed.join(shared, "digest", "left")
-            .withColumn("refers_to", F.when(F.col("id") != F.col("first_id"), F.col("first_id"))).drop("first_id"))
+    spread = shared.select("*", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_PARTS - 1))).alias("part"))
+    return (keyed.withColumn("part", F.pmod(F.hash("id"), F.lit(LOOKUP_PARTS))).join(spread, ["digest", "part"], "left")
+            .withColumn("refers_to", F.when(F.col("id") != F.col("first_id"), F.col("first_id"))).drop("first_id", "part"))
 
 
-def write_archives(pages: DataFrame, path: str, captured_at: str) -> None:
-    """Write ``id, url, payload, digest, refers_to`` as archives in the new folder ``path``, one a partition."""
+def write_archives(pages: DataFrame, path: str, captured_at: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write ``id, url, payload, digest, refers_to`` as archives in the new folder ``path``.
 
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, compressor = [], 0, None
-        for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                records = [_record(row, captured_at) for row in batch.slice(start, 200).to_pylist()]
-                if compressor is None:
-                    waiting += records
-                    size += sum(map(len, records))
-                    if size < SAMPLE_BYTES:
-                        continue
-                    records, waiting = waiting, []
-                    compressor, first = _trained(records)
-                    yield _column(first)
-                yield _column([compressor.compress(r) for r in records])
-        if waiting:
-            compressor, first = _trained(waiting)
-            yield _column(first + [compressor.compress(r) for r in waiting])
-
-    (pages.select("id", "url", "payload", "digest", "refers_to").mapInArrow(frames, "frame binary")
-     .select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path))
+    No archive is larger than ``archive_bytes``, but for one that holds a single larger record.
+    """
+
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (_record(row, captured_at) for batch in batches for start in range(0, batch.num_rows, 200)
+                   for row in batch.slice(start, 200).to_pylist())
+        sample, size = [], 0
+        for record in records:
+            sample.append(record)
+            size += len(record)
+            if size >= SAMPLE_BYTES:
+                break
+        if not sample:
+            return
+        compressor, dictionary = _trained(sample)
+        frames, size = [dictionary], len(dictionary) + len(SEPARATOR)
+        for record in chain(sample, records):
+            frame = compressor.compress(record)
+            if len(frames) > 1 and size + len(frame) > archive_bytes:
+                yield _column(frames)
+                frames, size = [dictionary], len(dictionary) + len(SEPARATOR)
+            frames.append(frame)
+            size += len(frame)
+        yield _column(frames)
+
+    # One row is one archive, and one file.
+    (pages.select("id", "url", "payload", "digest", "refers_to").mapInArrow(archives, "archive binary")
+     .select(F.col("archive").cast("string")).write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 1).text(path))
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """Every record of the archives in ``path``: its page id, type, reference, digest, size and payload.
 
     ``n_bytes`` is the size of the full payload, for revisits too; their ``payload`` is null.
-    A frame, length or digest that does not fit raises an error that names the file.
+    A frame, length or digest that does not fit raises an error that names the file. Each archive
+    is read whole by one task, and Spark reads no file of more than 2 GiB in this way. A dictionary
+    may itself be compressed, and frames need not state their size.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,18 +112,18 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
 
 
 def _column(frames: list[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
+    return pa.RecordBatch.from_arrays([pa.array([b"".join(frames)], pa.binary())], ["archive"])
 
 
-def _trained(records: list[bytes]) -> tuple[zstandard.ZstdCompressor, list[bytes]]:
-    """A compressor and the frames that must lead the archive: its dictionary, if the records allow one."""
+def _trained(records: list[bytes]) -> tuple[zstandard.ZstdCompressor, bytes]:
+    """A compressor and the frame that must lead its archives: the dictionary, or nothing if the records allow none."""
     try:
         dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, [r[:16384] for r in records])
     except zstandard.ZstdError:  # too few or too small records to learn from
-        return zstandard.ZstdCompressor(), []
+        return zstandard.ZstdCompressor(), b""
     data = dictionary.as_bytes()
     return (zstandard.ZstdCompressor(dict_data=dictionary),
-            [struct.pack("<II", DICTIONARY_MAGIC, len(data)) + data])
+            struct.pack("<II", DICTIONARY_MAGIC, len(data)) + data)
 
 
 def _record(row: dict, captured_at: str) -> bytes:
@@ -144,14 +161,16 @@ def _parsed(data: memoryview, path: str) -> Iterator[tuple]:
         magic, size = struct.unpack("<II", data[at:at + 8])
         if magic >> 4 == 0x184D2A5:
             if magic == DICTIONARY_MAGIC and at == 0:
-                learnt = zstandard.ZstdCompressionDict(bytes(data[8:8 + size]))
-                decoder = zstandard.ZstdDecompressor(dict_data=learnt)
+                learnt = bytes(data[8:8 + size])
+                if learnt.startswith(ZSTANDARD_MAGIC):
+                    learnt = decoder.decompressobj().decompress(learnt)
+                decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(learnt))
             at += 8 + size
             continue
         end = _frame_end(data, at)
         if end > len(data):
             raise ValueError(f"{path}: the frame at byte {at} is cut off")
-        yield _fields(decoder.decompress(data[at:end]), f"{path}, byte {at}")
+        yield _fields(decoder.decompressobj().decompress(data[at:end]), f"{path}, byte {at}")
         at = end
 
 
