@@ -13,21 +13,21 @@ from vigil.operators.suppress import chain_windows, suppress_fired
 from vigil.operators.windows import window_bounds, with_window
 from vigil.plans import rulebook
 from vigil.plans.catalog_jobs import catalog_replay
-from vigil.plans.feed import feed_events
+from vigil.plans.feed import feed_events, stored_matches
 
 
 def fired_evidence(events: DataFrame, rule: FeedRule, extra: list[str] | None = None) -> DataFrame:
     """One row per (fired window, event occurrence) of ``rule``.
 
-    Counts come first (a partial aggregate per window); only events of
-    windows that fire travel on to the semi-join.
+    Matching events are stored once. Counts come first (a partial aggregate
+    per window); only events of windows that fire travel on to the semi-join.
     """
     key = key_of(field("payload", rule.key_field)) if rule.key_field else F.lit(None).cast("string")
     rows = events.where(rule_condition(rule)).select(
         key.alias("key"), "event_time", "uuid", *(extra or []))
     if rule.key_field:
         rows = rows.where(F.col("key").isNotNull())
-    windowed = with_window(rows, "event_time", rule.window)
+    windowed = with_window(stored_matches(rows), "event_time", rule.window)
     group = ["key", "window"]
     fired = (windowed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") > rule.threshold).select(*group))
@@ -57,12 +57,15 @@ def chained_window_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts = catalog_replay(spark, tables_dir).select("name", "key", "window_start", "window_end",
                                                       "event_count", "uuids").checkpoint()
     # Grouping and window partitions treat a NULL key as one value, as unkeyed rules need.
-    chained = chain_windows(alerts, ["name", "key"])
+    # All windows of one rule and key are put in order by one task, so their ids stay behind.
+    chained = chain_windows(alerts.drop("uuids"), ["name", "key"])
     per_chain = chained.groupBy("name", "key", "chain").agg(
         F.min("window_start").alias("incident_start"), F.max("window_end").alias("incident_end"),
         F.count(F.lit(1)).alias("windows"), F.max("event_count").alias("peak_count"))
-    ids = (chained.select("name", "key", "chain", F.explode("uuids").alias("uuid"))
-           .where(F.col("uuid").isNotNull())
+    chains = chained.select("name", F.col("key").alias("_key"), "window_start", "chain")
+    ids = (alerts.select("name", "key", "window_start", "uuids").join(chains, ["name", "window_start"])
+           .where(F.col("key").eqNullSafe(F.col("_key")))
+           .select("name", "key", "chain", F.explode("uuids").alias("uuid")).where(F.col("uuid").isNotNull())
            .groupBy("name", "key", "chain").agg(F.countDistinct("uuid").alias("distinct_uuids")))
     on = [per_chain["name"] == ids["name"], per_chain["key"].eqNullSafe(ids["key"]), per_chain["chain"] == ids["chain"]]
     return per_chain.join(ids, on, "left").select(
