@@ -5,13 +5,15 @@ import math
 import os
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
-from vigil.plans import ingest, profiles
+from vigil.operators.catalog import runnable_rules
+from vigil.plans import catalog_jobs, ingest, profiles, triage
+from vigil.sources.tables import read_detection_rules
 
 EPOCH = datetime(1970, 1, 1)
 STAMP = re.compile(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z")
@@ -153,3 +155,57 @@ def test_hosts(spark, feed):
         spread = math.sqrt(sum((n - mean) ** 2 for n in hours.values()) / len(hours))
         expected += [(host, hour, n) for hour, n in hours.items() if n > mean + 3 * spread and n >= 10]
     same(profiles.baseline_rate_alerts(spark, feed.folder), expected, "host", "hour_start", "events")
+
+
+def rule_windows(feed, rule):
+    """Events of each non-empty window of a rule, by key text and window start."""
+    size, slide, found = timedelta(seconds=rule.window.size_s), timedelta(seconds=rule.window.slide), Counter()
+    for r in matching(feed, rule):
+        if rule.key_field and rule.key_field not in r.event:
+            continue
+        key = json.dumps(r.event[rule.key_field], separators=(",", ":"), ensure_ascii=False) if rule.key_field else None
+        start = EPOCH + (r.time - EPOCH) // slide * slide
+        while start + size > r.time:
+            found[key, start] += 1
+            start -= slide
+    return found
+
+
+def matching(feed, rule):
+    return [r for r in feed.events if text(r.event, rule.filter_field) in rule.filter_values and rule.topic in (None, r.topic)]
+
+
+def test_rule_reports(spark, feed):
+    rules = runnable_rules(read_detection_rules(spark, feed.folder))
+    top, blind, sizes = [], [], []
+    for rule in rules:
+        windows = rule_windows(feed, rule)
+        if windows:
+            sizes.append((rule.name, len(windows), max(windows.values()), sorted(windows.values())[(len(windows) + 1) // 2 - 1]))
+        if not rule.key_field:
+            continue
+        fired = defaultdict(list)
+        for (key, start), n in windows.items():
+            if n > rule.threshold:
+                fired[key].append((n, start))
+        ranked = sorted(fired.items(), key=lambda item: (-len(item[1]), -sum(n for n, _ in item[1]), item[0].encode()))[:5]
+        top += [(rule.name, i, key, len(w), sum(n for n, _ in w), min(s for _, s in w)) for i, (key, w) in enumerate(ranked, 1)]
+        events = [r.event for r in matching(feed, rule)]
+        blind.append((rule.name, len(events), sum(rule.key_field not in e for e in events),
+                      sum(e.get(rule.key_field, "") is None for e in events)))
+    same(catalog_jobs.top_alerting_keys(spark, feed.folder), top, "name", "rank", "key", "windows", "events", "first_window")
+    same(catalog_jobs.skipped_keyless_events(spark, feed.folder), blind, "rule_name", "matched", "keyless", "null_keyed")
+    same(catalog_jobs.approx_window_count_quantiles(spark, feed.folder), sizes, "rule_name", "n", "max_count", "p50")
+
+
+def test_standing_verdicts(spark, feed):
+    reviews = defaultdict(list)
+    for r in pq.read_table(os.path.join(feed.folder, "alert_triage.parquet")).to_pylist():
+        reviews[r["rule_name"], r["group_key"], naive(r["window_start"])].append(r)
+    expected = []
+    for window, rows in reviews.items():
+        last = max(rows, key=lambda r: (r["triaged_at"], r["triage_id"]))
+        expected.append((*window, last["verdict"], len(rows), len({r["analyst"] for r in rows}),
+                         len({r["verdict"] for r in rows} - {None}) > 1, naive(last["triaged_at"])))
+    same(triage.triage_latest_verdicts(spark, feed.folder), expected,
+         "rule_name", "group_key", "window_start", "verdict", "reviews", "analysts", "changed", "last_triaged_at")
