@@ -272,8 +272,11 @@ def late_event_logger(rule: FeedRule, out_dir: str, delay_s: int = WATERMARK_DEL
         seen = read_before(spark, mark_root, batch_id, "high long").agg(F.max("high")).first()[0]
         cutoff = F.lit(None).cast("timestamp") if seen is None else F.timestamp_micros(
             F.lit(int(seen) - delay_s * 1_000_000))
-        batch = batch.persist()
-        late = (batch.where(rule_condition(rule) & field("payload", rule.key_field).isNotNull())
+        # Only these columns are kept for both outputs, not the messages.
+        matches = rule_condition(rule) & field("payload", rule.key_field).isNotNull()
+        batch = batch.select("topic", "kafka_partition", "msg_offset", "uuid", "event_time", "broker_time",
+                             matches.alias("matches")).persist()
+        late = (batch.where("matches")
                 .select(F.lit(rule.name).alias("name"), "topic", "kafka_partition", "msg_offset", "uuid",
                         "event_time", "broker_time", cutoff.alias("cutoff"))
                 .withColumn("late_windows", late_window_count(F.col("event_time"), F.col("cutoff"), rule.window))
