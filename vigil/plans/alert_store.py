@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigil.operators.rules import apply_rule
 from vigil.operators.decode import decode_events
 from vigil.plans import rulebook
-from vigil.plans.feed import with_uuid
+from vigil.plans.feed import stored_matches, with_uuid
 from vigil.sources.parted import day_of, merge_parts, read_parts
 
 STORE_KEYS = ["name", "key", "window_start"]
@@ -25,8 +25,8 @@ STORE_SCHEMA = ("name string, key string, window_start timestamp, window_end tim
 
 
 def brute_force_alerts(feed: DataFrame) -> DataFrame:
-    """Brute-force alerts over a feed of messages, in store column order."""
-    return apply_rule(with_uuid(decode_events(feed)), rulebook.SSH_BRUTEFORCE).select(*STORE_COLUMNS)
+    """Brute-force alerts over a feed of messages, which is decoded once, in store column order."""
+    return apply_rule(with_uuid(decode_events(feed)), rulebook.SSH_BRUTEFORCE, keep=stored_matches).select(*STORE_COLUMNS)
 
 
 def merge_alerts(store_root: str, alerts: DataFrame) -> None:
