@@ -1,6 +1,6 @@
 """Jobs over the whole feed decode it once and never send all of it to every executor."""
 
-from vigil.plans import alert_store, triage
+from vigil.plans import alert_store, lateness, triage
 from vigil.sources.tables import read_log_feed
 
 
@@ -12,6 +12,10 @@ def test_alerts_read_stored_matches(spark, sf01):
     assert "msg_value" not in plan_of(alert_store.brute_force_alerts(read_log_feed(spark, sf01)))
 
 
+def test_late_events_read_stored_arrivals(spark, sf01):
+    assert "msg_value" not in plan_of(lateness.late_event_audit(spark, sf01))
+
+
 def test_verdict_features_do_not_broadcast_the_feed(spark, sf01):
     features = triage.window_features(spark, sf01, triage.labelled_windows(spark, sf01))
     assert "SortMergeJoin [src_ip" in plan_of(features)

@@ -11,7 +11,7 @@ from vigil.operators.rules import rule_condition
 from vigil.operators.scan import max_before
 from vigil.operators.windows import late_window_count
 from vigil.plans import rulebook
-from vigil.plans.feed import decoded_feed, with_uuid
+from vigil.plans.feed import decoded_feed, stored_matches, with_uuid
 
 ARRIVAL = ["broker_time", "topic", "kafka_partition", "msg_offset"]
 WATERMARK_DELAY_S = 10
@@ -34,9 +34,11 @@ def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rule = rulebook.SSH_BRUTEFORCE
     events = with_uuid(events_of(decoded_feed(spark, tables_dir)))
-    seen = seen_before(events.select(*ARRIVAL, "event_time"))
-    matching = events.where(rule_condition(rule) & field("payload", rule.key_field).isNotNull())
-    joined = matching.join(seen, ARRIVAL).select(
+    matches = rule_condition(rule) & field("payload", rule.key_field).isNotNull()
+    # All arrivals move the cut-off, so all are stored, in a few short columns.
+    arrivals = stored_matches(events.select(*ARRIVAL, "event_time", matches.alias("matches"),
+                                            F.when(matches, F.col("uuid")).alias("uuid")))
+    joined = arrivals.where("matches").join(seen_before(arrivals), ARRIVAL).select(
         "topic", "kafka_partition", "msg_offset", "uuid", "event_time", "broker_time",
         F.timestamp_micros(F.unix_micros("seen_max") - F.lit(WATERMARK_DELAY_S * 1_000_000)).alias("cutoff"))
     late = late_window_count(F.col("event_time"), F.col("cutoff"), rule.window)
