@@ -7,7 +7,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from vigil.operators import rule_index
 from vigil.operators.catalog import catalog_alerts, window_counts
+from vigil.operators.rule_index import match_rules
 from vigil.operators.rules import FeedRule
 from vigil.operators.windows import WindowSpec, pane_start, window_starts
 from vigil.plans.feed import with_uuid
@@ -104,3 +106,26 @@ def test_clocks_that_run_fast_do_not_close_windows(spark, scratch):
         spark.createDataFrame(rows, LOG_FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"part={i}"))
     jobs.run_rule_alerts(file_stream(spark, landing, LOG_FEED_SCHEMA), [rule], out, cap_at_arrival=True)
     assert [r["uuids"] for r in spark.read.parquet(os.path.join(out, "alerts")).collect()] == [["0", "1", "2", "3"]]
+
+
+def key_rules():
+    return [FeedRule(name=f"r{i}", filter_field="kind", filter_values=("a",), key_field=k, window=WindowSpec(60), threshold=1)
+            for i, k in enumerate(["host", "ip", None])]
+
+
+def test_joining_with_the_index_computes_no_keys(spark):
+    feed = spark.createDataFrame(feed_rows([message(1, kind="a", host="h")]), LOG_FEED_SCHEMA)
+    plan = match_rules(decode_events(feed), key_rules(), ["event_time"])._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert len(joins) == 1 and "schemaOfVariant" not in joins[0]
+
+
+def test_few_and_many_fields_match_alike(spark, monkeypatch):
+    values = [{"kind": "a", "host": "h", "ip": 1}, {"kind": "a", "ip": None}, {"kind": "b", "host": "h"}, {"host": "h"}, {"kind": "a", "host": 1.5}]
+    feed = spark.createDataFrame(feed_rows([message(i, **v) for i, v in enumerate(values)]), LOG_FEED_SCHEMA)
+    found = []
+    for few in (16, 0):
+        monkeypatch.setattr(rule_index, "FEW_FIELDS", few)
+        rows = match_rules(decode_events(feed), key_rules(), ["msg_offset"]).collect()
+        found.append(sorted((r["rule_id"], r["msg_offset"], r["key"]) for r in rows))
+    assert found[0] == found[1] == [(0, 0, '"h"'), (0, 4, "1.5"), (1, 0, "1"), (1, 1, "null"), (2, 0, None), (2, 1, None), (2, 4, None)]
