@@ -61,3 +61,15 @@ def test_a_line_break_after_the_timestamp_is_unreadable(spark):
     # A made-up message.
     df = decode(spark.createDataFrame([('{"@timestamp": "2026-03-02T00:00:00.000Z\\n"}',)], "msg_value string"))
     assert df.selectExpr("unix_seconds(event_time)").first()[0] == 0
+
+
+def test_event_time_reads_the_field_once(spark):
+    df = decode(spark.createDataFrame([("{}",)], "msg_value string")).select("event_time")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('$["@timestamp"], StringType') == 1 and "schemaOfVariant" not in plan
+
+
+def test_only_strings_are_event_times(spark):
+    for value in ("null", "12", "1.5", "true", '["2024-01-01T00:00:01.500Z"]', '{"a":1}', "9" * 40):
+        r = _one(spark, f'{{"@timestamp":{value}}}')
+        assert (r["reason"], r["event_time"]) == (None, EPOCH), value

@@ -43,7 +43,8 @@ def watermarked_events(feed: DataFrame, delay_s: int = WATERMARK_DELAY_S, cap_at
     With ``cap_at_arrival``, an event dated after its arrival counts as happening then. One sender whose clock
     runs fast would otherwise close the windows of all others.
     """
-    events = events_of(decode(feed)).withColumn("uuid", text_of(field("payload", "uuid")))
+    # The field is a column of its own first, so that it is looked up once and not for each use in `text_of`.
+    events = events_of(decode(feed)).withColumn("uuid", field("payload", "uuid")).withColumn("uuid", text_of(F.col("uuid")))
     if cap_at_arrival:
         events = events.withColumn("event_time", F.least("event_time", "broker_time"))
     return watermark(events, "event_time", delay_s)
