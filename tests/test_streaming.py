@@ -124,3 +124,11 @@ def test_late_log_survives_a_stop_between_its_two_writes(spark, scratch, monkeyp
     log_batch(events([600]), 2)
     late = read_log(spark, os.path.join(scratch, "log"), jobs.LATE_LOG_COLUMNS)
     assert sorted(r["uuid"] for r in late.collect()) == ["e10", "e600"]
+
+
+def test_live_counts_read_only_the_host_of_each_event(spark, scratch, capsys):
+    landing = os.path.join(scratch, "in")
+    _land(spark, landing, 0, [("a", 61, "error")])
+    jobs.live_window_counts_stream(file_stream(spark, landing)).explain()
+    plan = capsys.readouterr().out
+    assert '$["host"]' in plan and '$["uuid"]' not in plan

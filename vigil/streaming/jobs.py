@@ -115,10 +115,14 @@ def reject_counts_stream(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rejects"), F.max("broker_time").alias("last_arrival"))
 
 
-def live_window_counts_stream(events: DataFrame, size_s: int = 300) -> DataFrame:
-    """Per host and five-minute window, the events counted so far."""
-    hosts = events.select("event_time", text_of(field("payload", "host")).alias("host")).where(
-        F.col("host").isNotNull())
+def live_window_counts_stream(feed: DataFrame, size_s: int = 300, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+    """Per host and five-minute window, the events counted so far.
+
+    The watermark follows all decoded events. Only time and host pass it: columns are not pruned below a watermark.
+    """
+    events = events_of(decode(feed)).select("event_time", field("payload", "host").alias("host"))
+    events = events.withColumn("host", text_of(F.col("host")))
+    hosts = watermark(events, "event_time", delay_s).where(F.col("host").isNotNull())
     return hosts.groupBy("host", F.window("event_time", f"{size_s} seconds")).agg(
         F.count(F.lit(1)).alias("events")).select(
         "host", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "events")
@@ -234,7 +238,7 @@ def run_live_window_counts(feed: DataFrame, out_dir: str, available_now: bool =
 
     Read them with ``read_parts(spark, out_dir/counts, LIVE_COUNT_COLUMNS)``.
     """
-    q = start_merging_sink(live_window_counts_stream(watermarked_events(feed)), join_path(out_dir, "counts"),
+    q = start_merging_sink(live_window_counts_stream(feed), join_path(out_dir, "counts"),
                            join_path(out_dir, "_checkpoints", "counts"), ["host", "window_start"], day_of("window_start"),
                            available_now=available_now)
     if available_now:
